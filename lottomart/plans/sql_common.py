@@ -1,0 +1,31 @@
+"""SQL fragments shared by the reference queries written for DuckDB.
+
+The reference queries state the same results as the Spark jobs in plain
+SQL over the raw tables (registered as views under their table names);
+tests compare the two engines.
+"""
+
+from __future__ import annotations
+
+from lottomart.functions.regions import county_to_region_map
+
+
+def plain_decimal_sql(col: str, precision: int = 20, scale: int = 2) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST({col} AS DECIMAL({precision},{scale})) END")
+
+
+def month_end_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END")
+
+
+def region_lookup_values() -> str:
+    """A VALUES list (county, region) built from the packaged lookup."""
+    rows = ", ".join(f"('{c}', '{r}')" for c, r in sorted(county_to_region_map().items()))
+    return f"(VALUES {rows}) AS t(county, region)"
+
+
+def region_sql(county_col: str) -> str:
+    return (f"COALESCE((SELECT l.region FROM {region_lookup_values()} l "
+            f"WHERE l.county = lower({county_col})), 'Unknown')")
