@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lottomart.operators.joins import null_safe_on
 
 
 def month_index(d: Column | str) -> Column:
@@ -40,11 +39,13 @@ def with_previous(df: DataFrame, keys: list[str], index: Column, value: str,
     that adjacent ones differ by one. Keys compare NULL-safely.
     """
     cur = df.withColumn("_idx", index)
-    prev = cur.select(*keys, (F.col("_idx") + step).alias("_idx"), F.col(value).alias(previous))
-    cond = null_safe_on(cur, prev, keys)
-    cond = (cur["_idx"] == prev["_idx"]) if cond is None else cond & (cur["_idx"] == prev["_idx"])
+    prev = cur.select(*[F.col(k).alias(f"_prev_{k}") for k in keys],
+                      (F.col("_idx") + step).alias("_prev_idx"), F.col(value).alias(previous))
+    cond = F.col("_idx") == F.col("_prev_idx")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_prev_{k}"))
     out = cur.join(prev, cond, "left")
-    return out.select(*[cur[c] for c in df.columns], prev[previous])
+    return out.select(*df.columns, previous)
 
 
 def growth(df: DataFrame, keys: list[str], index: Column, value: str, step: int = 1,

@@ -21,6 +21,7 @@ from lottomart.functions import parsing as P
 from lottomart.functions.regions import county_region
 from lottomart.functions.retail import retailer_type, unit_count
 from lottomart.sources import tables
+from lottomart.plans.sql_base import with_current
 
 NATURAL_KEY = ["retailer_license_number", "month", "game_category", "ticket_price"]
 
@@ -97,3 +98,7 @@ def save_current(current: DataFrame, path: str) -> None:
     """Write the current table partitioned by fiscal year (full replacement)."""
     from lottomart.sources.files import write_partitioned
     write_partitioned(current, path, "fiscal_year", mode="overwrite")
+
+
+# Reference SQL (DuckDB): the current sales table over the raw tables.
+CURRENT_SALES_SQL = with_current("SELECT * FROM current_sales")

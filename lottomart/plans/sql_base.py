@@ -1,8 +1,9 @@
-"""Reference queries in plain SQL (DuckDB dialect) for the sales jobs.
+"""Shared SQL (DuckDB dialect) for the reference queries of the jobs.
 
-Each constant states what one job returns, over the raw tables registered
-as views under their own names. They are independent restatements used by
-the tests to cross-check the Spark jobs, not code the jobs run.
+Each job module states what it returns as a plain SQL constant over the raw
+tables registered as views under their own names; tests run those constants
+in DuckDB and compare with the Spark job. This module holds the common
+parts: parsing, the region lookup, current sales and the curated rows.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from __future__ import annotations
 from lottomart.functions.regions import county_to_region_map
 
 
-def _dec(col: str, p: int = 20, s: int = 2) -> str:
+def dec(col: str, p: int = 20, s: int = 2) -> str:
     return (f"(CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+(\\.[0-9]+)?') "
             f"THEN TRY_CAST({col} AS DECIMAL({p},{s})) END)")
 
 
-def _month_end(col: str) -> str:
+def month_end(col: str) -> str:
     return (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
             f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END)")
 
@@ -38,12 +39,12 @@ parsed_sales AS (
               ELSE 'Chain' END AS retailer_type,
          COALESCE(rl.region, 'Unknown') AS region,
          s.retailer_location_county, s.retailer_location_zip_code, s.game_category,
-         {_dec('s.ticket_price', 10, 2)} AS ticket_price,
-         {_dec('s.gross_ticket_sales_amount')} AS gross_ticket_sales_amount,
-         {_dec('s.ticket_returns_amount')} AS ticket_returns_amount,
-         {_dec('s.net_ticket_sales_amount')} AS net_ticket_sales_amount,
-         CASE WHEN {_dec('s.ticket_price', 10, 2)} > 0
-              THEN round(abs({_dec('s.net_ticket_sales_amount')})::DOUBLE / {_dec('s.ticket_price', 10, 2)}::DOUBLE, 13)
+         {dec('s.ticket_price', 10, 2)} AS ticket_price,
+         {dec('s.gross_ticket_sales_amount')} AS gross_ticket_sales_amount,
+         {dec('s.ticket_returns_amount')} AS ticket_returns_amount,
+         {dec('s.net_ticket_sales_amount')} AS net_ticket_sales_amount,
+         CASE WHEN {dec('s.ticket_price', 10, 2)} > 0
+              THEN round(abs({dec('s.net_ticket_sales_amount')})::DOUBLE / {dec('s.ticket_price', 10, 2)}::DOUBLE, 13)
               ELSE 0 END AS number_of_ticket_sold,
          s.loaded_at
   FROM ticket_sales s LEFT JOIN region_lookup rl ON rl.county = lower(s.retailer_location_county)
@@ -70,7 +71,6 @@ def with_current(select_sql: str) -> str:
     return f"WITH {CURRENT_SALES_CTE}\n{select_sql}"
 
 
-CURRENT_SALES_SQL = with_current("SELECT * FROM current_sales")
 
 # The population join and duplicate removal that precede curation.
 DEDUPED_SALES_CTE = f"""
@@ -95,15 +95,15 @@ CURATED_CTE = f"""
 {DEDUPED_SALES_CTE},
 typed AS (
   SELECT d.retailer_location_zip_code, d.fiscal_year, d.fiscal_month,
-         {_month_end('d.month_ending_date')} AS month_ending_date,
+         {month_end('d.month_ending_date')} AS month_ending_date,
          d.retailer_license_number, d.retailer_location_address_1, d.retailer_location_city,
          d.retailer_location_county, d.owning_entity_retailer_number, d.game_category,
-         {_dec('d.ticket_price', 10, 2)} AS ticket_price,
-         {_dec('d.gross_ticket_sales_amount')} AS gross_ticket_sales_amount,
-         {_dec('d.promotional_tickets_amount')} AS promotional_tickets_amount,
-         {_dec('d.cancelled_tickets_amount')} AS cancelled_tickets_amount,
-         {_dec('d.ticket_returns_amount')} AS ticket_returns_amount,
-         {_dec('d.net_ticket_sales_amount')} AS net_ticket_sales_amount,
+         {dec('d.ticket_price', 10, 2)} AS ticket_price,
+         {dec('d.gross_ticket_sales_amount')} AS gross_ticket_sales_amount,
+         {dec('d.promotional_tickets_amount')} AS promotional_tickets_amount,
+         {dec('d.cancelled_tickets_amount')} AS cancelled_tickets_amount,
+         {dec('d.ticket_returns_amount')} AS ticket_returns_amount,
+         {dec('d.net_ticket_sales_amount')} AS net_ticket_sales_amount,
          d.loaded_at, d.population,
          CASE WHEN d.retailer_license_number = d.owning_entity_retailer_number THEN 'Self-Owned Retailer'
               ELSE d.owning_entity_retailer_name END AS retailer_group,
@@ -146,33 +146,3 @@ curated AS (
   LEFT JOIN owner_winner ow ON ow.k = t.owning_entity_retailer_number
 )"""
 
-CURATED_SALES_SQL = f"WITH {CURATED_CTE}\nSELECT * FROM curated"
-
-SALES_BY_REGION_FISCAL_YEAR_SQL = f"""WITH {CURATED_CTE}
-SELECT region, fiscal_year, sum(net_ticket_sales_amount) AS net_sales,
-       sum(number_of_ticket_sold) AS tickets_sold, count(*) AS rows
-FROM curated GROUP BY region, fiscal_year"""
-
-
-def _canonical_sql(key: str, name: str) -> str:
-    return f"""WITH {DEDUPED_SALES_CTE},
-votes AS (SELECT {key} AS k, {name} AS n, count(*) AS c FROM deduped_sales WHERE {key} IS NOT NULL GROUP BY ALL),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY c DESC, n ASC NULLS LAST) AS r,
-                  count(*) OVER (PARTITION BY k) AS spellings FROM votes)
-SELECT k AS {key}, n AS canonical_name, c AS votes, spellings FROM ranked WHERE r = 1"""
-
-
-CANONICAL_LOCATION_NAMES_SQL = _canonical_sql("retailer_license_number", "retailer_location_name")
-CANONICAL_OWNER_NAMES_SQL = _canonical_sql("owning_entity_retailer_number", "owning_entity_retailer_name")
-
-NAME_VARIANT_REPORT_SQL = f"""WITH {DEDUPED_SALES_CTE},
-votes AS (SELECT retailer_license_number, retailer_location_name, count(*) AS name_count
-          FROM deduped_sales WHERE retailer_license_number IS NOT NULL GROUP BY ALL),
-ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY retailer_license_number
-                       ORDER BY name_count DESC, retailer_location_name ASC NULLS LAST) AS INTEGER) AS name_rank
-           FROM votes),
-top AS (SELECT retailer_license_number, retailer_location_name AS top_name FROM ranked WHERE name_rank = 1)
-SELECT r.retailer_license_number, r.retailer_location_name, r.name_count, r.name_rank,
-       COALESCE(r.retailer_location_name <> t.top_name
-                AND lower(trim(r.retailer_location_name)) = lower(trim(t.top_name)), false) AS is_case_variant
-FROM ranked r JOIN top t USING (retailer_license_number)"""
