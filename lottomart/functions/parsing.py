@@ -95,6 +95,10 @@ def clean_zip(c: Column | str) -> Column:
 
 def parse_grouped_count(c: Column | str) -> Column:
     """Digits with optional thousands commas (12,345) as bigint, else NULL."""
-    c = F.trim(_col(c))
-    return F.when(c.rlike(r"^[0-9]{1,3}(,[0-9]{3})+$|^[0-9]+$"),
-                  F.regexp_replace(c, ",", "").try_cast("bigint"))
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]+(,[0-9]+)*$"), F.regexp_replace(c, ",", "").try_cast("bigint"))
+
+
+def county_key(c: Column | str) -> Column:
+    """County text for matching: trimmed, lower-cased, trailing ' county' removed."""
+    return F.regexp_replace(F.lower(F.trim(_col(c))), " county$", "")

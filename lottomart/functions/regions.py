@@ -37,8 +37,14 @@ def county_to_region_map(mapping: dict[str, tuple[str, ...]] | None = None) -> d
     return {county: region for region, counties in mapping.items() for county in counties}
 
 
+def spaceless(mapping: dict[str, tuple[str, ...]] | None = None) -> dict[str, tuple[str, ...]]:
+    """The lookup with every space removed from the county names ('deaf smith' -> 'deafsmith')."""
+    mapping = mapping or default_region_counties()
+    return {region: tuple(c.replace(" ", "") for c in counties) for region, counties in mapping.items()}
+
+
 def county_region(county: Column | str, mapping: dict[str, tuple[str, ...]] | None = None,
-                  default: str = UNKNOWN_REGION, normalize=None) -> Column:
+                  default: str | None = UNKNOWN_REGION, normalize=None) -> Column:
     """Region of a county. By default the county is lower-cased but not trimmed.
 
     ``normalize`` may replace the lower-casing with another Column -> Column
@@ -51,4 +57,4 @@ def county_region(county: Column | str, mapping: dict[str, tuple[str, ...]] | No
     for region, counties in mapping.items():
         cond = key.isin(list(counties))
         expr = F.when(cond, F.lit(region)) if expr is None else expr.when(cond, F.lit(region))
-    return expr.otherwise(F.lit(default))
+    return expr.otherwise(F.lit(default).cast("string"))
