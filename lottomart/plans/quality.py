@@ -353,7 +353,7 @@ SELECT *, last_net_sales - first_net_sales AS change FROM f""")
 
 LATE_ARRIVAL_REPORT_SQL = f"""WITH d AS (SELECT DISTINCT * FROM ticket_sales),
 l AS (SELECT CAST(calendar_year + CASE WHEN calendar_month >= 9 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
-             date_diff('day', last_day(make_date(calendar_year, calendar_month, 1)), CAST(loaded_at AS DATE)) AS lag,
+             date_diff('day', last_day(make_date(calendar_year, calendar_month, 1)), CAST(timezone('UTC', loaded_at) AS DATE)) AS lag,
              {dec('net_ticket_sales_amount')} AS n FROM d)
 SELECT fiscal_year, CASE WHEN lag <= 30 THEN '0-30' WHEN lag <= 90 THEN '31-90' WHEN lag <= 365 THEN '91-365' ELSE '>365' END AS lag_bucket,
        count(*) AS rows, sum(n) AS net_sales FROM l GROUP BY ALL"""
