@@ -143,6 +143,22 @@ def run(spark: SparkSession, sales_path: str, population_path: str, out_path: st
     return spark.read.parquet(out_path)
 
 
+def refresh_partitions(spark: SparkSession, extract: DataFrame, population: DataFrame, table_path: str,
+                       table: str | None = None, stage_path: str | None = None) -> DataFrame:
+    """Curate a new extract and replace only the fiscal-year partitions it contains.
+
+    Partitions of years absent from the extract are left untouched (dynamic
+    partition overwrite); a NULL year replaces the default partition. With
+    ``table`` the catalog's partition list is refreshed. Rerunning with the
+    same extract leaves the same table.
+    """
+    curated = curate(extract, population, stage_path=stage_path or scratch_path(spark, "refresh-stage"))
+    write_partitioned(curated, table_path, "fiscal_year", mode="overwrite", dynamic=True)
+    if table:
+        return register_table(spark, table, table_path).select(*CURATED_COLUMNS)
+    return spark.read.parquet(table_path).select(*CURATED_COLUMNS)
+
+
 def curate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table computed from ``ticket_sales`` and ``zip_population``."""
     return curate(tables.ticket_sales(spark, data_dir), tables.zip_population(spark, data_dir),
@@ -189,7 +205,7 @@ def name_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
-CURATED_SALES_SQL = f"WITH {CURATED_CTE}\nSELECT * FROM curated"
+CURATE_SALES_SQL = f"WITH {CURATED_CTE}\nSELECT * FROM curated"
 
 SALES_BY_REGION_FISCAL_YEAR_SQL = f"""WITH {CURATED_CTE}
 SELECT region, fiscal_year, sum(net_ticket_sales_amount) AS net_sales,

@@ -101,4 +101,4 @@ def save_current(current: DataFrame, path: str) -> None:
 
 
 # Reference SQL (DuckDB): the current sales table over the raw tables.
-CURRENT_SALES_SQL = with_current("SELECT * FROM current_sales")
+UPSERT_CURRENT_SALES_SQL = with_current("SELECT * FROM current_sales")

@@ -222,7 +222,7 @@ GROUP BY g.cohort, g.fy, g.cohort_size""")
 NEGATIVE_SALES_REPORT_SQL = with_current("""
 SELECT retailer_license_number, month, sum(net_ticket_sales_amount) AS net_sales,
        sum(gross_ticket_sales_amount) AS gross_sales, sum(abs(ticket_returns_amount)) AS returns,
-       list_sort(list_distinct(list(game_category) FILTER (WHERE net_ticket_sales_amount < 0 AND game_category IS NOT NULL))) AS negative_games
+       COALESCE(list_sort(list_distinct(list(game_category) FILTER (WHERE net_ticket_sales_amount < 0 AND game_category IS NOT NULL))), []::VARCHAR[]) AS negative_games
 FROM current_sales WHERE retailer_license_number IS NOT NULL GROUP BY ALL HAVING sum(net_ticket_sales_amount) < 0""")
 
 SALES_ANOMALIES_SQL = with_current(""",
