@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lottomart.operators.clustering import kmeans_assign, standardize
+from lottomart.operators.ranking import exact_percentiles
 from lottomart.plans.common import (GROSS, LICENCE, NET, RETURNS, net_sales, ratio, scratch_share,
                                     with_grand_totals)
 from lottomart.plans.current import current_sales
@@ -36,10 +37,10 @@ def volume_tiers(current: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Tier 1-4 by the quartile cuts of store totals (a value on a cut takes the lower tier).
 
     Cuts are exact percentiles with linear interpolation between closest
-    ranks; the aggregate holds one entry per distinct store total.
+    ranks, found with the distributed ``operators.ranking.exact_percentiles``.
     """
     totals = licensed(current).groupBy(LICENCE).agg(net_sales()).where(F.col("net_sales").isNotNull())
-    cuts = totals.agg(F.percentile(F.col("net_sales").cast("double"), list(probs)).alias("_cuts"))
+    cuts = exact_percentiles(totals, [], "net_sales", list(probs)).select(F.col("percentiles").alias("_cuts"))
     x = F.col("net_sales").cast("double")
     tier = F.lit(len(probs) + 1)
     for i in reversed(range(len(probs))):

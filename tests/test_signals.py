@@ -119,3 +119,21 @@ def test_approximate_counts_and_quantiles(spark, sf_medium):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == float(got)]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_distributed_ranks_match_window_ranks(spark):
+    from pyspark.sql import Window
+    from lottomart.operators.ranking import exact_percentiles, min_ranks, row_numbers
+    rng = random.Random(11)
+    rows = [(g, float(rng.randint(0, 40))) for g in range(3) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {(r.g, r.v, r["rank"]) for r in min_ranks(df, ["g"], "v", partitions=7).collect()}
+    want = {(r.g, r.v, r.rk) for r in df.select("g", "v", F.rank().over(Window.partitionBy("g").orderBy("v")).alias("rk")).collect()}
+    assert got == want
+    numbered = row_numbers(df, ["g"], "v", partitions=7).collect()
+    for g in range(3):
+        nums = sorted(r.row_number for r in numbered if r.g == g)
+        assert nums == list(range(1, 301))
+    pct = {r.g: r.percentiles for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.9], partitions=5).collect()}
+    ref = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.9]).alias("p")).collect()}
+    assert all(pct[g] == pytest.approx(ref[g]) for g in range(3))
