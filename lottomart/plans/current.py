@@ -38,7 +38,8 @@ def parse_rows(sales: DataFrame, mapping=None) -> DataFrame:
     net = P.parse_amount("net_ticket_sales_amount")
     price = P.parse_price("ticket_price")
     return sales.select(
-        P.month_start("calendar_year", "calendar_month").alias("month"),
+        (F.col("_month") if "_month" in sales.columns
+         else P.month_start("calendar_year", "calendar_month")).alias("month"),
         P.fiscal_year_of("calendar_year", "calendar_month").alias("fiscal_year"),
         "retailer_license_number",
         "owning_entity_retailer_number",
@@ -69,7 +70,18 @@ def merge_revisions(parsed: DataFrame) -> DataFrame:
 
 
 def current_sales_of(sales: DataFrame, mapping=None) -> DataFrame:
-    return merge_revisions(parse_rows(sales, mapping)).select(*CURRENT_COLUMNS)
+    """Current sales from raw extract rows.
+
+    Rows are hash-partitioned on (licence, month, game) straight after the
+    scan. That is the one shuffle the revision window needs anyway (a subset
+    of its key, and of the columns of the duplicate removal that follows),
+    but it lets the text parsing run after the shuffle, in parallel over
+    all partitions, instead of in the scan tasks.
+    """
+    keyed = sales.withColumn("_month", P.month_start("calendar_year", "calendar_month"))
+    spread = keyed.repartition("retailer_license_number", "_month", "game_category")
+    parsed = parse_rows(spread, mapping)
+    return merge_revisions(parsed).select(*CURRENT_COLUMNS)
 
 
 def current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
