@@ -30,13 +30,13 @@ from lottomart.functions import parsing as P
 from lottomart.functions.regions import county_region
 from lottomart.functions.retail import (negative_flag, price_label, retailer_group,
                                         unit_count)
-from lottomart.operators.canonical import apply_canonical, canonical_names
+from lottomart.operators.canonical import apply_canonical, canonical_names, name_variants
 from lottomart.operators.joins import enrich
 from lottomart.sources import tables
 from lottomart.sources.files import register_table, write_partitioned
-from lottomart.sources.schemas import CURATION_DROPPED
-from lottomart.sources.workspace import scratch_path
+from lottomart.sources.schemas import CURATION_DROPPED, TICKET_SALES, ZIP_POPULATION
 from lottomart.plans.sql_base import CURATED_CTE, DEDUPED_SALES_CTE
+from lottomart.sources.workspace import scratch_path
 
 ZIP = "retailer_location_zip_code"
 LICENCE = "retailer_license_number"
@@ -133,7 +133,6 @@ def run(spark: SparkSession, sales_path: str, population_path: str, out_path: st
     given, registers the output in the catalog with its partitions. Rerunning
     on the same inputs rebuilds the same table.
     """
-    from lottomart.sources.schemas import TICKET_SALES, ZIP_POPULATION
     sales = spark.read.schema(TICKET_SALES).parquet(sales_path)
     population = spark.read.schema(ZIP_POPULATION).parquet(population_path)
     curated = curate(sales, population, stage_path=stage_path or scratch_path(spark, "curate-stage"))
@@ -199,7 +198,6 @@ def canonical_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of each licence's store name with frequency and rank."""
-    from lottomart.operators.canonical import name_variants
     base = location_name_votes(spark, data_dir).select(LICENCE, STORE_NAME)
     return name_variants(base, LICENCE, STORE_NAME)
 

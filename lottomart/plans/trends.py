@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lottomart.operators.growth import growth, month_index, quarter_index
 from lottomart.operators.series import fill_months
-from lottomart.plans.common import (GROSS, LICENCE, NET, RETURNS, TICKETS, col, net_sales,
+from lottomart.plans.common import (GROSS, NET, RETURNS, TICKETS, col, net_sales,
                                     ratio, scratch_share, stores, with_grand_totals)
 from lottomart.plans.current import current_sales
 from lottomart.plans.sql_base import with_current
@@ -268,7 +268,7 @@ def _growth_sql(keys: list[str], period: str, prev_cond: str, prev_name: str, pe
 agg AS (SELECT {k}{pe} AS {period}, sum(net_ticket_sales_amount) AS net_sales FROM current_sales GROUP BY ALL)
 SELECT {sel}c.{period}, c.net_sales, p.net_sales AS {prev_name},
        (c.net_sales - p.net_sales)::DOUBLE / NULLIF(abs(p.net_sales), 0)::DOUBLE AS growth
-FROM agg c LEFT JOIN agg p ON {join_keys}{prev_cond}""").replace("current_sales AS (", "current_sales AS (", 1)
+FROM agg c LEFT JOIN agg p ON {join_keys}{prev_cond}""")
 
 
 MONTH_OVER_MONTH_GROWTH_SQL = _growth_sql([], "month", "p.month = c.month - INTERVAL 1 MONTH",

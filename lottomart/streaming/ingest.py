@@ -12,12 +12,11 @@ resumes from its last committed batch without losing or repeating rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lottomart.functions import parsing as P
 from lottomart.operators.joins import broadcast_if_bounded
-from lottomart.plans.curate import CURATED_COLUMNS, STORE_NAME, OWNER_NAME, ZIP, clean_population, type_and_derive
+from lottomart.plans.curate import CURATED_COLUMNS, OWNER_NAME, STORE_NAME, ZIP, clean_population, type_and_derive
 from lottomart.sources.schemas import TICKET_SALES
 
 STREAM_COLUMNS = [c for c in CURATED_COLUMNS if c not in (STORE_NAME, OWNER_NAME)] + [STORE_NAME, OWNER_NAME]
