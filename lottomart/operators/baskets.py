@@ -24,7 +24,12 @@ def _model(b: DataFrame, min_support: float, min_confidence: float):
 
 
 def frequent_itemsets(b: DataFrame, min_support: float) -> DataFrame:
-    """Every itemset in at least ``min_support`` of the baskets: sorted items, size, count, support."""
+    """Every itemset in at least ``min_support`` of the baskets: sorted items, size, count, support.
+
+    The baskets (one small row per basket) are kept in memory so counting
+    them and mining them read the source once.
+    """
+    b = b.persist()
     n = b.count()
     sets = _model(b, min_support, 1.0).freqItemsets
     return sets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
