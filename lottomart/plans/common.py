@@ -23,6 +23,11 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
+def money_total(c: Column | str) -> Column:
+    """A re-aggregated money sum at the width of a single sum, decimal(30,2)."""
+    return col(c).cast("decimal(30,2)")
+
+
 def net_sales() -> Column:
     """Sum of net sales; NULLs ignored, NULL when all inputs are NULL."""
     return F.sum(NET).alias("net_sales")

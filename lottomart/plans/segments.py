@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lottomart.operators.clustering import kmeans_assign, standardize
 from lottomart.operators.ranking import exact_percentiles
-from lottomart.plans.common import (GROSS, LICENCE, NET, RETURNS, net_sales, ratio, scratch_share,
-                                    with_grand_totals)
+from lottomart.plans.common import (GROSS, LICENCE, NET, RETURNS, money_total, net_sales, ratio,
+                                    scratch_share, with_grand_totals)
 from lottomart.plans.current import current_sales
 from lottomart.plans.sql_base import with_current
 
@@ -91,7 +91,7 @@ def store_features(current: DataFrame, games=FEATURE_GAMES) -> DataFrame:
         *[F.sum(F.when(game == g, F.col(GROSS))).alias(f"g_{i}") for i, g in enumerate(games)])
     m = F.col("m").cast("double")
     per = monthly.groupBy(LICENCE).agg(
-        F.sum("m").alias("total_net_sales"), F.avg(m).alias("mean_monthly_net"),
+        money_total(F.sum("m")).alias("total_net_sales"), F.avg(m).alias("mean_monthly_net"),
         F.stddev_pop(m).alias("_sd"), F.count(F.lit(1)).alias("active_months"),
         F.sum("r").alias("_r"), F.sum("g_all").alias("_g"), F.sum("g_known").alias("_gk"),
         *[F.sum(f"g_{i}").alias(f"_g_{i}") for i in range(len(games))])

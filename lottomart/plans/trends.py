@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lottomart.operators.growth import growth, month_index, quarter_index
 from lottomart.operators.series import fill_months
-from lottomart.plans.common import (GROSS, NET, RETURNS, TICKETS, col, net_sales,
+from lottomart.plans.common import (GROSS, NET, RETURNS, TICKETS, col, money_total, net_sales,
                                     ratio, scratch_share, stores, with_grand_totals)
 from lottomart.plans.current import current_sales
 from lottomart.plans.sql_base import with_current
@@ -183,7 +183,7 @@ def fiscal_ytd(current: DataFrame, by: list[str] = ["region"]) -> DataFrame:
                .groupBy(*by, "fiscal_year", "fiscal_month").agg(net_sales()))
     w = (Window.partitionBy(*by, "fiscal_year").orderBy("fiscal_month")
          .rangeBetween(Window.unboundedPreceding, 0))
-    return monthly.withColumn("ytd_net_sales", F.sum("net_sales").over(w))
+    return monthly.withColumn("ytd_net_sales", money_total(F.sum("net_sales").over(w)))
 
 
 def fiscal_ytd_sales(spark: SparkSession, data_dir: str) -> DataFrame:
