@@ -176,6 +176,24 @@ def update_ownership_history(stored: DataFrame, current: DataFrame, extract_lice
     return kept.unionByName(rebuilt)
 
 
+def owner_changes(current: DataFrame) -> DataFrame:
+    """Ownership changes per fiscal year: periods that start after a store's first period.
+
+    Built on ``ownership_periods``; a change is dated by the first month under
+    the new owner. ``stores_changed`` counts distinct stores with a change.
+    """
+    periods = ownership_periods(current)
+    first = F.min("valid_from").over(Window.partitionBy(LICENCE))
+    changes = (periods.withColumn("_first", first).where(F.col("valid_from") > F.col("_first"))
+               .withColumn("fiscal_year", fiscal_year_of(F.year("valid_from"), F.month("valid_from"))))
+    return (changes.groupBy("fiscal_year")
+            .agg(F.count(F.lit(1)).alias("owner_changes"), F.count_distinct(LICENCE).alias("stores_changed")))
+
+
+def store_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return owner_changes(current_sales(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
 
 RETAILER_MONTHLY_SALES_SQL = with_current(""",
@@ -250,3 +268,10 @@ i AS (SELECT *, row_number() OVER (PARTITION BY retailer_license_number ORDER BY
 p AS (SELECT retailer_license_number, owning_entity_retailer_number, min(month) AS valid_from, max(month) AS valid_to,
              count(*) AS months FROM i GROUP BY retailer_license_number, owning_entity_retailer_number, g)
 SELECT *, valid_to = max(valid_to) OVER (PARTITION BY retailer_license_number) AS is_current FROM p""")
+
+STORE_OWNER_CHANGES_SQL = RETAILER_OWNERSHIP_HISTORY_SQL.replace(
+    "SELECT *, valid_to = max(valid_to) OVER (PARTITION BY retailer_license_number) AS is_current FROM p",
+    """, c AS (SELECT *, min(valid_from) OVER (PARTITION BY retailer_license_number) AS f FROM p)
+SELECT CAST(year(valid_from) + CASE WHEN month(valid_from) >= 9 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
+       count(*) AS owner_changes, count(DISTINCT retailer_license_number) AS stores_changed
+FROM c WHERE valid_from > f GROUP BY 1""")

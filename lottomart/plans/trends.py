@@ -235,6 +235,21 @@ def county_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return county_ranking(current_sales(spark, data_dir))
 
 
+def game_reach(current: DataFrame) -> DataFrame:
+    """Share of the month's selling stores that sold each game (distribution breadth)."""
+    stores_ = current.where(F.col("retailer_license_number").isNotNull())
+    active = stores_.groupBy("month").agg(F.count_distinct("retailer_license_number").alias("active_stores"))
+    selling = (stores_.where(F.col("game_category").isNotNull()).groupBy("month", "game_category")
+               .agg(F.count_distinct("retailer_license_number").alias("selling_stores")))
+    return (selling.join(active, "month")
+            .select("month", "game_category", "selling_stores", "active_stores",
+                    ratio("selling_stores", "active_stores").alias("reach")))
+
+
+def game_reach_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return game_reach(current_sales(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
 
 def _period_sql(period_expr: str, name: str) -> str:
@@ -351,3 +366,11 @@ COUNTY_SALES_RANKING_SQL = with_current(""",
 a AS (SELECT region, lower(trim(retailer_location_county)) AS county, sum(net_ticket_sales_amount) AS net_sales,
              count(DISTINCT retailer_license_number) AS stores FROM current_sales GROUP BY ALL)
 SELECT *, CAST(rank() OVER (PARTITION BY region ORDER BY net_sales DESC NULLS LAST) AS INTEGER) AS county_rank FROM a""")
+
+GAME_REACH_BY_MONTH_SQL = with_current(""",
+s AS (SELECT * FROM current_sales WHERE retailer_license_number IS NOT NULL),
+a AS (SELECT month, count(DISTINCT retailer_license_number) AS active_stores FROM s GROUP BY ALL),
+g AS (SELECT month, game_category, count(DISTINCT retailer_license_number) AS selling_stores FROM s
+      WHERE game_category IS NOT NULL GROUP BY ALL)
+SELECT g.month, g.game_category, g.selling_stores, a.active_stores,
+       g.selling_stores::DOUBLE / a.active_stores AS reach FROM g JOIN a USING (month)""")
