@@ -14,6 +14,7 @@ partitioning instead of shuffling again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,5 +113,39 @@ def save_current(current: DataFrame, path: str) -> None:
     write_partitioned(current, path, "fiscal_year", mode="overwrite")
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """A stored current-sales table, columns in published order."""
+    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+
+
+def upsert_extract(spark: SparkSession, extract: DataFrame, table_path: str, stage_path: str,
+                   mapping=None) -> DataFrame:
+    """Merge a raw extract into the stored current table, rewriting only the years it touches.
+
+    A fact's month fixes its fiscal year, so a revision always lands in the
+    partition of the row it replaces. Only those fiscal-year partitions are
+    read (partition pruning), merged with the extract, staged in
+    ``stage_path`` and written back with dynamic partition overwrite; every
+    other year is left as it is. The first call creates the table.
+    """
+    parsed = parse_rows(extract, mapping)
+    years = [r[0] for r in parsed.select("fiscal_year").distinct().collect()]
+    try:
+        stored = read_current(spark, table_path)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        known = [y for y in years if y is not None]
+        touched = F.col("fiscal_year").isin(known)
+        if None in years:
+            touched = touched | F.col("fiscal_year").isNull()
+        parsed = stored.where(touched).unionByName(parsed.select(*CURRENT_COLUMNS))
+    merged = merge_revisions(parsed).select(*CURRENT_COLUMNS)
+    merged.write.mode("overwrite").parquet(stage_path)
+    staged = spark.read.parquet(stage_path)
+    write_partitioned(staged, table_path, "fiscal_year", mode="overwrite", dynamic=True)
+    return read_current(spark, table_path)
+
+
 # Reference SQL (DuckDB): the current sales table over the raw tables.
 UPSERT_CURRENT_SALES_SQL = with_current("SELECT * FROM current_sales")

@@ -48,3 +48,14 @@ def test_published_tables_replace_previous_versions(spark, sf_small):
     assert again.count() == n == rankings.dashboard_mart(spark, sf_small).count()
     dim = quality.publish_retailer_dimension(spark, sf_small, "retailer_dimension_test")
     assert dim.count() == tables.retailers(spark, sf_small).count()
+
+
+def test_partition_scoped_upsert(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="upsert-")
+    sales = tables.ticket_sales(spark, sf_small)
+    cutoff = F.unix_seconds("loaded_at") < 1640995200
+    current.upsert_extract(spark, sales.where(cutoff), f"{root}/current", f"{root}/stage1")
+    result = current.upsert_extract(spark, sales.where(~cutoff), f"{root}/current", f"{root}/stage2")
+    assert same_rows(result, current.current_sales_of(sales))
+    again = current.upsert_extract(spark, sales.where(~cutoff), f"{root}/current", f"{root}/stage3")
+    assert same_rows(again, current.current_sales_of(sales))
