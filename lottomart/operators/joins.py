@@ -35,10 +35,16 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 
 
 def enrich(fact: DataFrame, dim: DataFrame, on: str | list[str],
-           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           max_rows: int = DEFAULT_BROADCAST_ROWS, require_unique: bool = False) -> DataFrame:
     """Left-join a dimension onto a fact table, broadcasting a checked-small dimension.
 
     Unmatched fact rows get NULL dimension columns; a key repeated in the
-    dimension repeats the fact row.
+    dimension repeats the fact row, unless ``require_unique`` is set, in
+    which case a repeated key raises ValueError before the join.
     """
+    if require_unique:
+        keys = [on] if isinstance(on, str) else list(on)
+        repeated = dim.groupBy(*keys).count().where(F.col("count") > 1).limit(5).collect()
+        if repeated:
+            raise ValueError(f"dimension keys appear more than once: {[tuple(r)[:-1] for r in repeated]}")
     return fact.join(broadcast_if_bounded(dim, max_rows), on, "left")

@@ -65,9 +65,14 @@ def clean_population(population: DataFrame) -> DataFrame:
                              P.parse_count("population").alias("population"))
 
 
-def join_population(sales: DataFrame, population: DataFrame) -> DataFrame:
-    """Sales with the normalised ZIP first and the population last (left join)."""
-    return enrich(sales.withColumn(ZIP, P.normalize_key(ZIP)), clean_population(population), ZIP)
+def join_population(sales: DataFrame, population: DataFrame, require_unique: bool = False) -> DataFrame:
+    """Sales with the normalised ZIP first and the population last (left join).
+
+    ``require_unique`` rejects a population extract with a repeated ZIP
+    instead of letting it repeat sales rows.
+    """
+    return enrich(sales.withColumn(ZIP, P.normalize_key(ZIP)), clean_population(population), ZIP,
+                  require_unique=require_unique)
 
 
 def type_and_derive(df: DataFrame, mapping=None) -> DataFrame:
@@ -92,9 +97,11 @@ def type_and_derive(df: DataFrame, mapping=None) -> DataFrame:
     })
 
 
-def prepare(sales: DataFrame, population: DataFrame, mapping=None) -> DataFrame:
+def prepare(sales: DataFrame, population: DataFrame, mapping=None,
+            require_unique_population: bool = False) -> DataFrame:
     """Steps 1-5: the curated rows before name repair."""
-    return type_and_derive(join_population(sales, population).distinct(), mapping)
+    joined = join_population(sales, population, require_unique_population)
+    return type_and_derive(joined.distinct(), mapping)
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:
@@ -114,13 +121,14 @@ def repair_names(df: DataFrame) -> DataFrame:
 
 
 def curate(sales: DataFrame, population: DataFrame, mapping=None,
-           stage_path: str | None = None) -> DataFrame:
+           stage_path: str | None = None, require_unique_population: bool = False) -> DataFrame:
     """The curated sales table (all six steps), columns in published order.
 
     ``stage_path`` names a folder in shared storage for the rows before name
     repair; with it the fact table is scanned and deduplicated once.
+    ``mapping`` replaces the county-to-region lookup.
     """
-    prepared = stage(prepare(sales, population, mapping), stage_path)
+    prepared = stage(prepare(sales, population, mapping, require_unique_population), stage_path)
     return repair_names(prepared).select(*CURATED_COLUMNS)
 
 

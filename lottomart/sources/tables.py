@@ -25,6 +25,16 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def stack_extracts(extracts: list[DataFrame]) -> DataFrame:
+    """Stack extracts of different years by column name; columns missing from one are NULL."""
+    if not extracts:
+        raise ValueError("no extracts to stack")
+    out = extracts[0]
+    for df in extracts[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def ticket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticket_sales")
 

@@ -136,3 +136,28 @@ def test_csv_extract_round_trip(spark):
     import pytest
     with pytest.raises(Exception):
         files.read_csv_extract(spark, folder).collect()
+
+
+def test_population_uniqueness_check(spark):
+    import pytest
+    from lottomart.operators.joins import enrich
+    fact = spark.createDataFrame([("75001", 1)], "zip string, v int")
+    dim = spark.createDataFrame([("75001", 10), ("75001", 20)], "zip string, population int")
+    assert enrich(fact, dim, "zip").count() == 2
+    with pytest.raises(ValueError):
+        enrich(fact, dim, "zip", require_unique=True)
+
+
+def test_stacking_extracts_by_name(spark):
+    from lottomart.sources.tables import stack_extracts
+    a = spark.createDataFrame([(1, "x")], "id int, name string")
+    b = spark.createDataFrame([("y", 2, 3.0)], "name string, id int, extra double")
+    rows = sorted(tuple(r) for r in stack_extracts([a, b]).collect())
+    assert rows == [(1, "x", None), (2, "y", 3.0)]
+
+
+def test_cli_report(spark, sf_small):
+    from lottomart import cli
+    out = tempfile.mkdtemp(prefix="cli-") + "/r"
+    cli.main(["report", "trends.sales_by_fiscal_year", "--data", sf_small, "--out", out])
+    assert spark.read.parquet(out).count() == 8
