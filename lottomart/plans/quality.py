@@ -248,7 +248,7 @@ def sales_per_capita_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
 
-def _checks_sql() -> dict[str, str]:
+def _validation_sql() -> dict[str, str]:
     bad_amount = " OR ".join(f"{dec(a)} IS NULL" for a in AMOUNTS)
     return {
         "bad_amount": f"({bad_amount})",
@@ -261,23 +261,23 @@ def _checks_sql() -> dict[str, str]:
     }
 
 
-_CHECKS = _checks_sql()
+_VALIDATION = _validation_sql()
 
 VALIDATE_SALES_ROWS_SQL = f"""WITH {REGION_LOOKUP_CTE},
-c AS (SELECT s.*, list_filter([{', '.join(f"CASE WHEN {_CHECKS[n]} THEN '{n}' END" for n in sorted(_CHECKS))}],
+c AS (SELECT s.*, list_filter([{', '.join(f"CASE WHEN {_VALIDATION[n]} THEN '{n}' END" for n in sorted(_VALIDATION))}],
                              lambda x: x IS NOT NULL) AS issues
       FROM ticket_sales s LEFT JOIN region_lookup rl ON rl.county = lower(s.retailer_location_county))
 SELECT retailer_license_number, calendar_year, calendar_month, game_category, ticket_price, month_ending_date,
        net_ticket_sales_amount, loaded_at, issues FROM c WHERE len(issues) > 0"""
 
 DATA_QUALITY_SUMMARY_SQL = f"""WITH {REGION_LOOKUP_CTE},
-f AS (SELECT s.fiscal_year, {', '.join(f"{_CHECKS[n]}::INT AS {n}" for n in sorted(_CHECKS))}
+f AS (SELECT s.fiscal_year, {', '.join(f"{_VALIDATION[n]}::INT AS {n}" for n in sorted(_VALIDATION))}
       FROM ticket_sales s LEFT JOIN region_lookup rl ON rl.county = lower(s.retailer_location_county)),
-y AS (SELECT fiscal_year, count(*) AS total_rows, {', '.join(f"sum({n}) AS {n}" for n in sorted(_CHECKS))}
+y AS (SELECT fiscal_year, count(*) AS total_rows, {', '.join(f"sum({n}) AS {n}" for n in sorted(_VALIDATION))}
       FROM f GROUP BY ALL),
 d AS (SELECT fiscal_year, count(*) AS d FROM (SELECT DISTINCT * FROM ticket_sales) GROUP BY ALL),
 w AS (SELECT y.*, y.total_rows - d.d AS exact_repeat FROM y JOIN d ON y.fiscal_year IS NOT DISTINCT FROM d.fiscal_year),
-l AS (UNPIVOT w ON {', '.join(sorted(_CHECKS))}, exact_repeat INTO NAME check_name VALUE failed_rows)
+l AS (UNPIVOT w ON {', '.join(sorted(_VALIDATION))}, exact_repeat INTO NAME check_name VALUE failed_rows)
 SELECT fiscal_year, check_name, CAST(failed_rows AS BIGINT) AS failed_rows, total_rows,
        failed_rows::DOUBLE / total_rows AS share FROM l"""
 

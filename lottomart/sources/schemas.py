@@ -81,7 +81,10 @@ BY_NAME = {
 
 # Raw sales columns that take part in duplicate removal and are then dropped
 # from the curated table (calendar labels, secondary address, state, ZIP+4
-# and the two combined number-and-name labels).
+# and the two combined number-and-name labels). The ZIP+4 and chain-head
+# labels are listed both as the Parquet extracts name them and as CSV
+# headers normalise ("Retailer Location Zip Code +4",
+# "Owning Entity/Chain Head Number and Name"); absent names are ignored.
 CURATION_DROPPED = (
     "calendar_year",
     "calendar_month",
@@ -89,6 +92,8 @@ CURATION_DROPPED = (
     "retailer_location_address_2",
     "retailer_location_state",
     "retailer_location_zip_code_4",
+    "retailer_location_zip_code_+4",
     "retailer_number_and_location_name",
     "owning_entity_chain_head_number_and_name",
+    "owning_entity/chain_head_number_and_name",
 )

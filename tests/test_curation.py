@@ -1,6 +1,8 @@
 """Curation semantics on hand-made rows, and the file/catalog round trips."""
 
 import os
+
+import pytest
 import tempfile
 
 from pyspark.sql import functions as F
@@ -161,3 +163,38 @@ def test_cli_report(spark, sf_small):
     out = tempfile.mkdtemp(prefix="cli-") + "/r"
     cli.main(["report", "trends.sales_by_fiscal_year", "--data", sf_small, "--out", out])
     assert spark.read.parquet(out).count() == 8
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_edge_rows_under_both_ansi_settings(spark, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = curated(spark, sales(
+            spark,
+            {"net_ticket_sales_amount": "$1,200.50", "month_ending_date": "1/31/2021", "ticket_price": "0"},
+            {"net_ticket_sales_amount": "1.005", "month_ending_date": "02/30/2021", "ticket_price": "abc"},
+            {"net_ticket_sales_amount": "12.7", "month_ending_date": "01/31/2021", "ticket_price": "3",
+             "retailer_location_county": "HARRIS COUNTY"},
+        ), population(spark, ("75001", "1,000")))
+        by_net = {str(r.net_ticket_sales_amount): r for r in rows}
+        assert set(by_net) == {"None", "1.01", "12.70"}
+        assert by_net["None"].number_of_ticket_sold == 0 and by_net["None"].month_ending_date is None
+        assert by_net["1.01"].ticket_price is None and by_net["1.01"].month_ending_date is None
+        assert by_net["12.70"].region == "Unknown" and by_net["12.70"].population is None
+        assert str(by_net["12.70"].number_of_ticket_sold) == "4.2333333333333"
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_csv_header_spellings_are_dropped(spark):
+    folder = tempfile.mkdtemp(prefix="csv-drop-")
+    # Made-up extract carrying the two label headers whose normalised names contain '+' and '/'.
+    with open(f"{folder}/a.csv", "w") as fh:
+        fh.write("Retailer Location Zip Code,Retailer Location Zip Code +4,Owning Entity/Chain Head Number and Name\n"
+                 "75001,1234,9 - Acme\n")
+    df = files.read_csv_extract(spark, folder)
+    assert df.columns == ["retailer_location_zip_code", "retailer_location_zip_code_+4",
+                          "owning_entity/chain_head_number_and_name"]
+    from lottomart.sources.schemas import CURATION_DROPPED
+    assert df.drop(*CURATION_DROPPED).columns == ["retailer_location_zip_code"]
