@@ -105,10 +105,13 @@ def prepare(sales: DataFrame, population: DataFrame, mapping=None,
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back (a lineage cut)."""
+    """Write ``df`` as Parquet at a new ``path`` and read it back (a lineage cut).
+
+    The folder must not exist yet; an existing folder is never replaced.
+    """
     if path is None:
         return df
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -141,7 +141,7 @@ def upsert_extract(spark: SparkSession, extract: DataFrame, table_path: str, sta
             touched = touched | F.col("fiscal_year").isNull()
         parsed = stored.where(touched).unionByName(parsed.select(*CURRENT_COLUMNS))
     merged = merge_revisions(parsed).select(*CURRENT_COLUMNS)
-    merged.write.mode("overwrite").parquet(stage_path)
+    merged.write.mode("errorifexists").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     write_partitioned(staged, table_path, "fiscal_year", mode="overwrite", dynamic=True)
     return read_current(spark, table_path)

@@ -137,3 +137,36 @@ def test_distributed_ranks_match_window_ranks(spark):
     pct = {r.g: r.percentiles for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.9], partitions=5).collect()}
     ref = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.9]).alias("p")).collect()}
     assert all(pct[g] == pytest.approx(ref[g]) for g in range(3))
+
+
+def _upper_tail_closed_form(x: float, k: int) -> float:
+    """Chi-square upper tail from the closed forms for integer and half-integer shape."""
+    import math
+    a, y = k / 2, x / 2
+    if k % 2 == 0:
+        return math.exp(-y) * sum(y ** i / math.factorial(i) for i in range(int(a)))
+    total = math.erfc(math.sqrt(y))
+    for j in range(1, int(a - 0.5) + 1):
+        total += math.exp(-y + (j - 0.5) * math.log(y) - math.lgamma(j + 0.5))
+    return total
+
+
+def test_uniformity_against_brute_force(spark, sf_small):
+    from collections import Counter
+    from lottomart.plans import draws
+    got = {r.game_category: r for r in draws.winning_number_uniformity(spark, sf_small).collect()}
+    latest = draws.latest_draws(draws.tables.draws(spark, sf_small)).collect()
+    per_game = {}
+    for r in latest:
+        per_game.setdefault(r.game_category, Counter()).update(v for v in r.winning_numbers if v is not None)
+    assert set(got) == set(per_game)
+    for game, counts in per_game.items():
+        top = max(counts)
+        values = range(0, 10) if top <= 9 else range(1, top + 1)
+        total = sum(counts.values())
+        e = total / len(values)
+        chi = sum((counts.get(v, 0) - e) ** 2 / e for v in values)
+        row = got[game]
+        assert row.total == total and row.degrees_of_freedom == len(values) - 1
+        assert row.chi_square == pytest.approx(chi)
+        assert row.p_value == pytest.approx(_upper_tail_closed_form(chi, len(values) - 1), rel=1e-9, abs=1e-12)
