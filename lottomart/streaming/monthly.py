@@ -2,7 +2,8 @@
 
 A row counts toward its month only if it arrived at most ``lateness_days``
 after the month ended (midnight UTC starting the next month); later rows go
-to a side table. The rule is decided per row, so results do not depend on
+to a side table. A month is closed once a load later than its window has
+been seen; closed months can be published separately. The rule is decided per row, so results do not depend on
 batching. Running totals are keyed by region and month (a state that grows
 with the calendar, not with the data) and each batch rewrites the small
 result table; exact repeats are removed with deduplication whose state is
@@ -22,13 +23,14 @@ DAY = 86400
 
 
 def parsed_rows(rows: DataFrame, lateness_days: int = 60, dedup_delay: str = "2 days") -> DataFrame:
-    """Distinct rows with region, month, parsed net amount and whether they count."""
+    """Distinct rows with region, month, parsed net amount, the month's close and whether they count."""
     distinct_rows = rows.withWatermark("loaded_at", dedup_delay).dropDuplicates()
     month = P.month_start("calendar_year", "calendar_month")
     closes = F.unix_date(F.add_months(month, 1)).cast("bigint") * DAY + lateness_days * DAY
     return distinct_rows.select(
         "*", county_region("retailer_location_county").alias("region"), month.alias("month"),
         P.parse_amount("net_ticket_sales_amount").alias("net_amount"),
+        closes.alias("closes_at"),
         (F.unix_seconds("loaded_at") <= closes).alias("counted"))
 
 
@@ -37,17 +39,49 @@ def monthly_totals(parsed: DataFrame) -> DataFrame:
             .agg(F.sum("net_amount").alias("net_sales"), F.count(F.lit(1)).alias("rows")))
 
 
+def _running_totals(parsed: DataFrame) -> DataFrame:
+    """Totals of counted rows plus each month's close time and the latest load seen.
+
+    Late rows take part only in ``_seen``: they show how far the feed has
+    advanced even though they do not count.
+    """
+    counted = F.col("counted")
+    return (parsed.groupBy("region", "month")
+            .agg(F.sum(F.when(counted, F.col("net_amount"))).alias("net_sales"),
+                 F.count_if(counted).alias("rows"),
+                 F.max("closes_at").alias("closes_at"), F.max(F.unix_seconds("loaded_at")).alias("_seen")))
+
+
+def closed_months(totals: DataFrame) -> DataFrame:
+    """Months whose lateness window ended before the latest load seen: their totals are final."""
+    seen = totals.agg(F.max("_seen").alias("_latest"))
+    return (totals.join(F.broadcast(seen), how="inner")
+            .where((F.col("rows") > 0) & (F.col("closes_at") < F.col("_latest")))
+            .select("region", "month", "net_sales", "rows"))
+
+
 def start_monthly_sales(rows: DataFrame, result_path: str, late_path: str, checkpoint: str,
-                        lateness_days: int = 60, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the running totals and the late-row side table; returns both queries."""
+                        lateness_days: int = 60, available_now: bool = True,
+                        closed_path: str | None = None) -> list[StreamingQuery]:
+    """Start the running totals and the late-row side table; returns both queries.
+
+    Each batch rewrites the running totals at ``result_path`` and, with
+    ``closed_path``, the totals of the months already closed (they no longer
+    change, so rewriting them is idempotent).
+    """
     parsed = parsed_rows(rows, lateness_days)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch = batch.persist()
+        (batch.where(F.col("rows") > 0).select("region", "month", "net_sales", "rows")
+         .write.mode("overwrite").parquet(result_path))
+        if closed_path:
+            closed_months(batch).write.mode("overwrite").parquet(closed_path)
+        batch.unpersist()
 
-    totals = (monthly_totals(parsed).writeStream.outputMode("complete")
+    totals = (_running_totals(parsed).writeStream.outputMode("complete")
               .option("checkpointLocation", f"{checkpoint}/totals").foreachBatch(publish))
-    late = (parsed.where(~F.col("counted")).drop("counted").writeStream.format("parquet")
+    late = (parsed.where(~F.col("counted")).drop("counted", "closes_at").writeStream.format("parquet")
             .option("checkpointLocation", f"{checkpoint}/late").outputMode("append"))
     if available_now:
         totals = totals.trigger(availableNow=True)

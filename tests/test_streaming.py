@@ -52,7 +52,8 @@ def test_monthly_totals_match_batch(spark, sf_small):
     for run in (paths[:1], paths[1:]):
         feed(spark, run, f"{root}/inbox")
         for q in monthly.start_monthly_sales(ingest.read_extract_stream(spark, f"{root}/inbox", 1),
-                                             f"{root}/result", f"{root}/late", f"{root}/cp"):
+                                             f"{root}/result", f"{root}/late", f"{root}/cp",
+                                             closed_path=f"{root}/closed"):
             q.awaitTermination()
     got = monthly.read_monthly_sales(spark, f"{root}/result")
     parsed = monthly.parsed_rows(tables.ticket_sales(spark, sf_small).distinct())
@@ -60,3 +61,9 @@ def test_monthly_totals_match_batch(spark, sf_small):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     late = spark.read.parquet(f"{root}/late")
     assert late.count() == parsed.where(~F.col("counted")).count() > 0
+    closed = spark.read.parquet(f"{root}/closed")
+    latest = parsed.agg(F.max(F.unix_seconds("loaded_at"))).first()[0]
+    closing = parsed.where(F.col("counted")).groupBy("region", "month").agg(F.max("closes_at").alias("c"))
+    want = expected.join(closing, ["region", "month"]).where(F.col("c") < latest).drop("c")
+    assert 0 < closed.count() <= got.count()
+    assert closed.exceptAll(want).count() == 0 and want.exceptAll(closed).count() == 0
