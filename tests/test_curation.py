@@ -198,3 +198,18 @@ def test_csv_header_spellings_are_dropped(spark):
                           "owning_entity/chain_head_number_and_name"]
     from lottomart.sources.schemas import CURATION_DROPPED
     assert df.drop(*CURATION_DROPPED).columns == ["retailer_location_zip_code"]
+
+
+def test_refresh_updates_catalog_partitions(spark, sf_small):
+    from lottomart.sources import tables
+    path = tempfile.mkdtemp(prefix="refresh-catalog-") + "/t"
+    s = tables.ticket_sales(spark, sf_small)
+    p = tables.zip_population(spark, sf_small)
+    table = "refreshed_sales_test"
+    files.write_partitioned(curate.curate(s.where(F.col("calendar_year") < 2019), p), path)
+    files.register_table(spark, table, path)
+    before = {r[0] for r in spark.table(table).select("fiscal_year").distinct().collect()}
+    curate.refresh_partitions(spark, s.where(F.col("calendar_year") >= 2023), p, path, table=table)
+    after = {r[0] for r in spark.table(table).select("fiscal_year").distinct().collect()}
+    assert {2023, 2024} <= after and (before - {None}) <= after
+    assert spark.table(table).count() == spark.read.parquet(path).count()
