@@ -2,9 +2,11 @@
 
     python -m lottomart curate --sales S --population P --out O [--table T]
     python -m lottomart report trends.sales_by_month --data DIR --out OUT [--format parquet]
+    python -m lottomart explain trends.sales_by_month --data DIR
 
 ``curate`` runs the batch curation job. ``report`` runs any job of
-``lottomart.plans`` that takes (spark, data_dir) and writes its result.
+``lottomart.plans`` that takes (spark, data_dir) and writes its result;
+``explain`` prints that job's formatted physical plan without running it.
 """
 
 from __future__ import annotations
@@ -35,14 +37,19 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--data", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--format", default="parquet")
+    e = sub.add_parser("explain", help="print a job's formatted physical plan")
+    e.add_argument("job")
+    e.add_argument("--data", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lottomart-{args.command}").getOrCreate()
     if args.command == "curate":
         from lottomart.plans import curate
         curate.run(spark, args.sales, args.population, args.out, table=args.table)
-    else:
+    elif args.command == "report":
         _job(args.job)(spark, args.data).write.mode("overwrite").format(args.format).save(args.out)
+    else:
+        _job(args.job)(spark, args.data).explain("formatted")
 
 
 if __name__ == "__main__":

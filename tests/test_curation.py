@@ -213,3 +213,9 @@ def test_refresh_updates_catalog_partitions(spark, sf_small):
     after = {r[0] for r in spark.table(table).select("fiscal_year").distinct().collect()}
     assert {2023, 2024} <= after and (before - {None}) <= after
     assert spark.table(table).count() == spark.read.parquet(path).count()
+
+
+def test_cli_explain(spark, sf_small, capsys):
+    from lottomart import cli
+    cli.main(["explain", "trends.sales_by_month", "--data", sf_small])
+    assert "Physical Plan" in capsys.readouterr().out
