@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--population", required=True)
     c.add_argument("--out", required=True)
     c.add_argument("--table")
+    c.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
     r = sub.add_parser("report", help="run one job over a folder of raw tables and write the result")
     r.add_argument("job")
     r.add_argument("--data", required=True)
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"lottomart-{args.command}").getOrCreate()
     if args.command == "curate":
         from lottomart.plans import curate
-        curate.run(spark, args.sales, args.population, args.out, table=args.table)
+        curate.run(spark, args.sales, args.population, args.out, table=args.table,
+                   input_format=args.input_format)
     elif args.command == "report":
         _job(args.job)(spark, args.data).write.mode("overwrite").format(args.format).save(args.out)
     else:

@@ -33,7 +33,7 @@ from lottomart.functions.retail import (negative_flag, price_label, retailer_gro
 from lottomart.operators.canonical import apply_canonical, canonical_names, name_variants
 from lottomart.operators.joins import enrich
 from lottomart.sources import tables
-from lottomart.sources.files import register_table, write_partitioned
+from lottomart.sources.files import read_csv_extract, register_table, write_partitioned
 from lottomart.sources.schemas import CURATION_DROPPED, TICKET_SALES, ZIP_POPULATION
 from lottomart.plans.sql_base import CURATED_CTE, DEDUPED_SALES_CTE
 from lottomart.sources.workspace import scratch_path
@@ -135,17 +135,42 @@ def curate(sales: DataFrame, population: DataFrame, mapping=None,
     return repair_names(prepared).select(*CURATED_COLUMNS)
 
 
+def _conform(df: DataFrame, schema) -> DataFrame:
+    """Give a CSV extract every declared column: typed by name, missing ones as typed NULLs."""
+    present = set(df.columns)
+    return df.withColumns({f.name: (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType)
+                           for f in schema.fields})
+
+
+def read_inputs(spark: SparkSession, sales_path: str, population_path: str,
+                input_format: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """Raw sales and population from Parquet, or from headed CSV extracts.
+
+    CSV headers are normalised (``Retailer Location Zip Code`` becomes
+    ``retailer_location_zip_code``) and bound by name; every field is read as
+    text and the declared columns are then typed with lenient casts.
+    """
+    if input_format == "parquet":
+        return (spark.read.schema(TICKET_SALES).parquet(sales_path),
+                spark.read.schema(ZIP_POPULATION).parquet(population_path))
+    if input_format != "csv":
+        raise ValueError(f"unsupported input format {input_format!r}")
+    sales = _conform(read_csv_extract(spark, sales_path), TICKET_SALES)
+    population = _conform(read_csv_extract(spark, population_path), ZIP_POPULATION)
+    return sales, population
+
+
 def run(spark: SparkSession, sales_path: str, population_path: str, out_path: str,
-        table: str | None = None, stage_path: str | None = None) -> DataFrame:
-    """Curate Parquet extracts at the given locations into partitioned Parquet.
+        table: str | None = None, stage_path: str | None = None, input_format: str = "parquet") -> DataFrame:
+    """Curate the extracts at the given locations into partitioned Parquet.
 
     Replaces the whole output (years absent from the input disappear; a NULL
     fiscal year lands in the default partition) and, when ``table`` is
     given, registers the output in the catalog with its partitions. Rerunning
-    on the same inputs rebuilds the same table.
+    on the same inputs rebuilds the same table. ``input_format`` is
+    ``parquet`` or ``csv``.
     """
-    sales = spark.read.schema(TICKET_SALES).parquet(sales_path)
-    population = spark.read.schema(ZIP_POPULATION).parquet(population_path)
+    sales, population = read_inputs(spark, sales_path, population_path, input_format)
     curated = curate(sales, population, stage_path=stage_path or scratch_path(spark, "curate-stage"))
     write_partitioned(curated, out_path, "fiscal_year", mode="overwrite")
     if table:

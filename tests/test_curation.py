@@ -219,3 +219,25 @@ def test_cli_explain(spark, sf_small, capsys):
     from lottomart import cli
     cli.main(["explain", "trends.sales_by_month", "--data", sf_small])
     assert "Physical Plan" in capsys.readouterr().out
+
+
+def test_run_from_csv_extracts_matches_parquet(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="csv-run-")
+    from lottomart.sources import tables
+
+    def title(name):
+        return " ".join(w.capitalize() for w in name.split("_"))
+
+    # CSV copies of the test tables with headers written the way raw extracts spell them.
+    sales = tables.ticket_sales(spark, sf_small)
+    sales = sales.withColumn("loaded_at", F.date_format("loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    keep_spaces = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    sales.toDF(*[title(c) for c in sales.columns]).write.options(**keep_spaces).csv(f"{root}/sales")
+    pop = tables.zip_population(spark, sf_small)
+    pop.toDF(*[title(c) for c in pop.columns]).write.options(**keep_spaces).csv(f"{root}/pop")
+    from_csv = curate.run(spark, f"{root}/sales", f"{root}/pop", f"{root}/out-csv", input_format="csv")
+    from_parquet = curate.run(spark, f"{sf_small}/ticket_sales.parquet", f"{sf_small}/zip_population.parquet",
+                              f"{root}/out-parquet")
+    assert from_csv.count() == from_parquet.count() > 0
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+
