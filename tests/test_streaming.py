@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lottomart.plans import curate
@@ -29,10 +31,12 @@ def feed(spark, paths, inbox):
         spark.read.parquet(p).write.mode("append").parquet(inbox)
 
 
-def test_ingest_matches_batch_after_restart(spark, sf_small):
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_ingest_matches_batch_after_restart(spark, request, which):
+    data_dir = request.getfixturevalue(which)
     root = tempfile.mkdtemp(prefix="ingest-")
-    paths = arrivals(spark, sf_small, f"{root}/staged")
-    population = tables.zip_population(spark, sf_small)
+    paths = arrivals(spark, data_dir, f"{root}/staged")
+    population = tables.zip_population(spark, data_dir)
     for run in (paths[:2], paths[2:]):
         feed(spark, run, f"{root}/inbox")
         q = ingest.start_ingest(ingest.read_extract_stream(spark, f"{root}/inbox", 1), population,
@@ -42,7 +46,7 @@ def test_ingest_matches_batch_after_restart(spark, sf_small):
     ingest.start_ingest(ingest.read_extract_stream(spark, f"{root}/inbox", 1), population,
                         f"{root}/out", f"{root}/cp").awaitTermination()
     got = ingest.read_ingested(spark, f"{root}/out")
-    expected = curate.prepare(tables.ticket_sales(spark, sf_small), population).select(*ingest.STREAM_COLUMNS)
+    expected = curate.prepare(tables.ticket_sales(spark, data_dir), population).select(*ingest.STREAM_COLUMNS)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
