@@ -35,3 +35,12 @@ def test_no_python_workers_in_jobs(spark, sf_small):
         df = getattr(importlib.import_module(f"lottomart.plans.{module}"), job)(spark, sf_small)
         text = plan_text(df)
         assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text, job
+
+
+def test_no_cartesian_products(spark, sf_small):
+    jobs = [("rankings", "consistent_top_parents"), ("rankings", "sales_concentration"), ("segments", "segment_by_volume"),
+            ("trends", "seasonality_index"), ("lifecycle", "cohort_retention"), ("forecast", "forecast_backtest"),
+            ("draws", "draw_schedule_gaps"), ("quality", "sales_per_capita_by_zip")]
+    for module, job in jobs:
+        text = plan_text(getattr(importlib.import_module(f"lottomart.plans.{module}"), job)(spark, sf_small))
+        assert "CartesianProduct" not in text, job
