@@ -246,6 +246,35 @@ def sales_per_capita_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_capita(current_sales(spark, data_dir), tables.zip_population(spark, data_dir))
 
 
+def county_density(current: DataFrame, population: DataFrame) -> DataFrame:
+    """Selling stores per 10,000 residents per county and fiscal year.
+
+    A ZIP belongs to the county (trimmed, lower-cased, ' county' removed)
+    named on most current-sales rows with that five-character ZIP, ties to
+    the smaller name; a county's population is the sum of the cleaned
+    populations of its ZIPs. Stores are distinct licences whose rows name
+    the county that year.
+    """
+    rows = (current.where(F.col(LICENCE).isNotNull())
+            .select(LICENCE, "fiscal_year", P.county_key(COUNTY).alias("county"), P.zip5(ZIP).alias("zip")))
+    votes = (rows.where(F.col("county").isNotNull() & F.col("zip").isNotNull())
+             .groupBy("zip", "county").agg(F.count(F.lit(1)).alias("c")))
+    zip_county = votes.groupBy("zip").agg(F.min_by("county", F.struct(-F.col("c"), F.col("county"))).alias("county"))
+    pops = (clean_population_dimension(population).select(P.zip5("zip").alias("zip"), "population")
+            .groupBy("zip").agg(F.max("population").alias("population")))
+    county_pop = (zip_county.join(pops, "zip").groupBy("county")
+                  .agg(F.sum("population").alias("population")))
+    stores_ = (rows.where(F.col("county").isNotNull()).groupBy("county", "fiscal_year")
+               .agg(F.count_distinct(LICENCE).alias("stores")))
+    out = stores_.join(broadcast_if_bounded(county_pop), "county", "left")
+    return out.select("county", "fiscal_year", "stores", "population",
+                      (10000 * ratio("stores", "population")).alias("stores_per_10k"))
+
+
+def retailer_density_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return county_density(current_sales(spark, data_dir), tables.zip_population(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
 
 def _validation_sql() -> dict[str, str]:
@@ -381,3 +410,18 @@ SELECT r.retailer_license_number, r.retailer_location_name, r.retailer_location_
 FROM retailers r LEFT JOIN names ON names.k = r.retailer_license_number
 LEFT JOIN span ON span.retailer_license_number = r.retailer_license_number
 LEFT JOIN region_lookup rl ON rl.county = lower(r.retailer_location_county)""")
+
+RETAILER_DENSITY_BY_COUNTY_SQL = with_current(f""",
+r AS (SELECT retailer_license_number, fiscal_year, {_CK.format('retailer_location_county')} AS county,
+             {_Z5.format('retailer_location_zip_code')} AS zip FROM current_sales WHERE retailer_license_number IS NOT NULL),
+v AS (SELECT zip, county, count(*) AS c FROM r WHERE county IS NOT NULL AND zip IS NOT NULL GROUP BY ALL),
+zc AS (SELECT zip, county FROM (SELECT *, row_number() OVER (PARTITION BY zip ORDER BY c DESC, county) AS k FROM v) WHERE k = 1),
+cz AS (SELECT NULLIF(regexp_replace(trim(retailer_location_zip_code), '\\.0$', ''), '') AS z,
+              CASE WHEN regexp_full_match(population, '[0-9]+(,[0-9]+)*') THEN TRY_CAST(replace(population, ',', '') AS BIGINT) END AS p
+       FROM zip_population),
+zp AS (SELECT substr(z, 1, 5) AS zip, max(p) AS population FROM (SELECT z, max(p) AS p FROM cz WHERE z IS NOT NULL GROUP BY z) GROUP BY 1),
+cp AS (SELECT zc.county, sum(zp.population) AS population FROM zc JOIN zp USING (zip) GROUP BY 1),
+s AS (SELECT county, fiscal_year, count(DISTINCT retailer_license_number) AS stores FROM r WHERE county IS NOT NULL GROUP BY ALL)
+SELECT s.county, s.fiscal_year, s.stores, cp.population,
+       10000 * s.stores::DOUBLE / NULLIF(cp.population, 0)::DOUBLE AS stores_per_10k
+FROM s LEFT JOIN cp USING (county)""")
