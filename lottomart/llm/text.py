@@ -17,6 +17,8 @@ SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 5
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -73,9 +75,9 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[ends[0] : ends[-1]], ends - ends[0]
 
 
-def words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the n + 1 word offsets of the rows."""
-    inside = IS_WORD[data]
+def words(data: np.ndarray, rows: np.ndarray, table: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of the bytes marked in ``table``, and the n + 1 offsets of the rows in them."""
+    inside = table[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -96,3 +98,20 @@ def gram_hashes(codes: np.ndarray, n: int) -> np.ndarray:
 def owners(offsets: np.ndarray) -> np.ndarray:
     """The row of every element, from n + 1 offsets."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of values[offsets[i]:offsets[i + 1]] for every row."""
+    sums = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=sums[1:])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
+def repeated(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element: is it an equal of an earlier one in its row; has it any equal in its row."""
+    order = np.lexsort((value, row))
+    same = np.zeros(len(order) + 1, bool)
+    same[1:-1] = (value[order][1:] == value[order][:-1]) & (row[order][1:] == row[order][:-1])
+    later, shared = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    later[order], shared[order] = same[:-1], same[:-1] | same[1:]
+    return later, shared
