@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lottomart.llm.text import BYTE_CODES, IS_LETTER, LOWER, owners, slices, span_hashes, text_buffer, words
+from lottomart.llm.text import BYTE_CODES, IS_LETTER, LOWER, mix, owners, slices, span_hashes, text_buffer, words
 
 SCHEMA = "id long, score double, nearest array<long>"
 
@@ -29,12 +29,28 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(BYTE_CODES[data], starts, ends), owners(rows)
 
 
+def _first_of_copies(term: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+    """False for rows whose terms nearly equal those of an earlier row; copies would make chance terms look telling."""
+    first = np.ones(n, bool)
+    if len(term):
+        edges = np.flatnonzero(np.diff(row, prepend=-1))
+        for band in range(4):
+            keys = np.stack([np.minimum.reduceat(mix(term ^ np.uint64(5 * band + j)), edges) for j in range(5)], 1)
+            new = np.zeros(len(edges), bool)
+            new[np.unique(keys, axis=0, return_index=True)[1]] = True
+            first[row[edges[~new]]] = False
+    return first
+
+
 class ExampleIndex:
     """Block-max inverted index of labelled example texts."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, labels: np.ndarray, *, neighbours: int = 15, block: int = 64,
-                 odds: float = 3.0, most_terms: int = 1024):
+                 odds: float = 3.0, coverage: float = 0.05, most_terms: int = 1024):
         term, row = _terms(texts)
+        first = _first_of_copies(term, row, len(labels))
+        ids, labels = ids[first], labels[first]
+        term, row = term[first[row]], (np.cumsum(first) - 1)[row[first[row]]]
         pair, counts = np.unique(np.stack([term, row.astype(np.uint64)], 1), axis=0, return_counts=True) if len(term) else (np.empty((0, 2), np.uint64), np.empty(0))
         known, which = np.unique(pair[:, 0], return_inverse=True)
         row = pair[:, 1].astype(np.int64)
@@ -42,10 +58,12 @@ class ExampleIndex:
         toxic = np.bincount(which, labels[row] == 1, minlength=len(known))
         total = np.bincount(labels, minlength=2)
         ratio = (toxic + 0.5) / (total[1] + 1) * (total[0] + 1) / (frequency - toxic + 0.5)
+        # A telling term occurs in a fair share of one label's examples, so the words of a few long texts don't count.
         # Chi-square of term against label; by chance, one term in all would reach about twice the log of their number.
         expected = frequency * total[1] / max(1, total.sum())
         surprise = (toxic - expected) ** 2 / np.maximum(1e-9, expected * total[0] / max(1, total.sum()))
-        chosen = np.flatnonzero((np.abs(np.log(ratio)) >= np.log(odds)) & (surprise >= 2 * np.log(len(known) + 1)))
+        common = (toxic >= coverage * total[1]) | (frequency - toxic >= coverage * total[0])
+        chosen = np.flatnonzero(common & (np.abs(np.log(ratio)) >= np.log(odds)) & (surprise >= 2 * np.log(len(known) + 1)))
         chosen = np.sort(chosen[np.argsort(-surprise[chosen], kind="stable")[:most_terms]])
         self.terms, self.rarity = known[chosen], np.log1p(len(labels) / frequency[chosen])
         weights = np.zeros((len(labels), len(chosen)), np.float32)
