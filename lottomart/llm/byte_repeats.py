@@ -10,12 +10,13 @@ of ranks 25 and 50 bytes apart, until they are unique or tied over the whole
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lottomart.llm.repeats import NO_ID, SPAN, covered, repeated_spans, whole_groups
 from lottomart.llm.text import BYTE_CODES, gram_hashes, slices, text_buffer
@@ -76,34 +77,61 @@ def merge_windows(ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int64())], ["id", "span"])
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        data, rows = text_buffer(batch.column("text"))
-        out = []
-        for i, spans in enumerate(batch.column("spans")):
-            own = data[rows[i] : rows[i + 1]]
-            gone = covered(len(own), np.asarray(spans.values), WINDOW) if spans.is_valid else np.zeros(len(own), bool)
-            kept = own[~gone].tobytes()
-            out.append((len(own), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(), kept))
-        columns = list(zip(*out, strict=True))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3]), pa.array(columns[4], pa.binary())],
-                                         ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-
-def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, n_bytes, n_removed, n_spans, kept_sha256 and the bytes kept.
+def _remove(with_text: bool):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, rows = text_buffer(batch.column("text"))
+            out = []
+            for i, spans in enumerate(batch.column("spans")):
+                own = data[rows[i] : rows[i + 1]]
+                gone = covered(len(own), np.asarray(spans.values), WINDOW) if spans.is_valid else np.zeros(len(own), bool)
+                kept = own[~gone].tobytes()
+                begins = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                out.append((len(own), int(gone.sum()), begins, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
+            columns = list(zip(*out, strict=True))
+            rest = [c for c in batch.schema.names if c not in ("text", "spans")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in rest), *(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.string()) for c in columns[3:])],
+                [*rest, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    return remove
+
+
+def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (), with_text: bool = True) -> DataFrame:
+    """One row per input row: id, the columns ``keep``, n_bytes, n_removed, n_spans, kept_sha256 and the text kept.
 
     A byte goes when it lies in a 100-byte string that also starts earlier, in
     a document with a smaller id or further up in the same one. A null text
     counts as empty, a row without an id as the last document. Rows that share
-    an id are one document: what repeats in one of them goes from all.
+    an id are one document: what repeats in one of them goes from all. The
+    digest covers all bytes kept; ``kept`` omits what is left of a character
+    that was cut in two, and is null unless ``with_text``.
     """
-    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)]
+    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *others)
     found = repeated_spans(docs, by_word=False, window=WINDOW, gram=GRAM, within=True, resolve=double_prefixes)
-    cleaned = found.select("id", "text", "spans").mapInArrow(_remove, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    return cleaned.withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", id_col)
+    new = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [T.StructField(c, T.StringType()) for c in ("kept_sha256", "kept")]
+    schema = T.StructType([f for f in docs.schema.fields if f.name != "text"] + new)
+    cleaned = found.mapInArrow(_remove(with_text), schema).withColumn("id", F.nullif("id", F.lit(NO_ID)))
+    return cleaned.toDF(id_col, *keep, *(f.name for f in new))
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of the rest."""
-    return remove_repeated_bytes(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept")
+    return remove_repeated_bytes(spark.read.parquet(f"{data_dir}/documents.parquet"), with_text=False).drop("kept")
+
+
+def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """The same columns without repeated strings in ``text``; ``n_chars`` is counted anew where something went.
+
+    Documents of which nothing is left are dropped; null and empty texts stay.
+    """
+    names = [f"own{i}" for i in range(len(docs.columns))]
+    own = docs.toDF(*names)
+    row_id, text, n_chars = (names[docs.columns.index(c)] for c in ("doc_id", "text", "n_chars"))
+    own = own.withColumn("missing", F.col(text).isNull())
+    others = [c for c in names if c != text]
+    cleaned = remove_repeated_bytes(own.withColumn("id", F.col(row_id)), id_col="id", text_col=text, keep=[*others, "missing"])
+    went = F.col("n_removed") > 0
+    new = {text: F.when(~F.col("missing"), F.col("kept")), n_chars: F.when(went, F.length("kept")).otherwise(F.col(n_chars))}
+    return (cleaned.where(~went | (F.col("n_removed") < F.col("n_bytes")))
+            .select(*(new.get(c, F.col(c)).cast(f.dataType).alias(f.name) for c, f in zip(names, docs.schema.fields, strict=True))))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lottomart.llm.secrets import row_key
 from lottomart.llm.text import slices, text_buffer, words
 from lottomart.sources.workspace import materialize
 
@@ -113,6 +114,7 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_texts(docs: DataFrame, *, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """The packed pieces with their text; sorted by sequence and token_offset they are the training data."""
-    pieces = pack_documents(docs, lengths=lengths)
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"]) if False else docs.select("doc_id", "text")
-    return pieces.join(texts, "doc_id").withColumn("text", F.substring("text", F.col("char_start") + 1, F.col("n_chars")))
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "doc_id", "text")
+    pieces = pack_documents(keyed, id_col="row_key", lengths=lengths)
+    return (pieces.join(keyed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
+            .withColumn("text", F.substring("text", F.col("char_start") + 1, F.col("n_chars"))))

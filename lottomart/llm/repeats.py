@@ -127,13 +127,13 @@ def _passages(by_word: bool, window: int):
 
 def repeated_spans(docs: DataFrame, *, by_word: bool, window: int, gram: int, within: bool,
                    resolve: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """(id, text, spans) for every row of docs(id, text): the runs of windows that start earlier elsewhere.
+    """The columns of docs(id, text, ...) and spans: the runs of windows that start earlier elsewhere.
 
     Earlier means a smaller id, or with ``within`` also an earlier start in
     the same text. ``resolve`` gets (anchor, id, span, passage) rows, sorted
     by anchor, and returns the (id, span) that repeat.
     """
-    runs = docs.mapInArrow(_cut(by_word, window, gram), RUN_SCHEMA)
+    runs = docs.select("id", "text").mapInArrow(_cut(by_word, window, gram), RUN_SCHEMA)
     found = materialize(runs.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "span")
                         .mapInArrow(_sort_out(within), "id long, span long, anchor long"))
     unsure = (found.where("anchor is not null").groupBy("id")

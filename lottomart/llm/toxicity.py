@@ -9,17 +9,16 @@ weigh more in the vote.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lottomart.llm.text import BYTE_CODES, IS_LETTER, LOWER, mix, owners, slices, span_hashes, text_buffer, words
 
-SCHEMA = "id long, score double, nearest array<long>"
-
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-case letter runs, and the row of each."""
@@ -118,11 +117,12 @@ class ExampleIndex:
                 edges = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
                 for a, b in zip(edges[:-1], edges[1:], strict=True):
                     scores[rows[a]], nearest[rows[a]] = self.score(pair[a:b] % len(self.terms), counts[a:b])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores), pa.array(nearest, pa.list_(pa.int64()))], ["id", "score", "nearest"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores), pa.array(nearest, pa.list_(pa.int64()))],
+                                             [*batch.schema.names[1:], "score", "nearest"])
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, *, examples: int = 8192) -> DataFrame:
-    """doc_id, score (0 to 1) and the nearest example ids for every row of documents(doc_id, text).
+def toxicity_scores(docs: DataFrame, labelled: DataFrame, *, examples: int = 8192, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, score (0 to 1) and nearest example ids for every row of documents(doc_id, text).
 
     ``labelled`` holds doc_id, text and toxic (0 or 1). At most ``examples``
     of its rows, half from each label, chosen by a hash of their id, make up
@@ -132,7 +132,10 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, *, examples: int = 819
     half = [labelled.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples // 2) for y in (0, 1)]
     sample = half[0].union(half[1]).select("doc_id", "text", "toxic").toArrow()
     index = ExampleIndex(np.asarray(sample["doc_id"].fill_null(-1)), sample["text"].fill_null("").combine_chunks(), np.asarray(sample["toxic"]).astype(np.int64))
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(index, SCHEMA).withColumnRenamed("id", "doc_id")
+    kept = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)]  # other columns may have any name
+    scored = docs.select("text", *kept)
+    schema = T.StructType([*scored.schema.fields[1:], T.StructField("score", T.DoubleType()), T.StructField("nearest", T.ArrayType(T.LongType()))])
+    return scored.mapInArrow(index, schema).toDF(*keep, "score", "nearest")
 
 
 def held_out(doc_id: str = "doc_id"):
