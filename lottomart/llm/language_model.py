@@ -26,7 +26,8 @@ STATES, OWN_CLASSES, SHAPES = 8, 1024, 256
 FREQUENT_WORDS = 1 << 16
 SAMPLE_TEXTS = 2_000
 SEGMENT = 64
-SLICE = 1 << 23
+SLICE = 1 << 22
+BLOCK_ROWS = 2_000
 END = np.uint64(SHAPES)  # no word has this key
 CLASSES = 1 + OWN_CLASSES + SHAPES
 
@@ -68,25 +69,47 @@ def _count_words(frequent: np.ndarray):
     return count
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted words: kind 0, what rare words add to each row; 1, totals of each class; 2, counts of frequent words."""
-    for table in whole_groups(batches, "word", 500_000):
-        word, n = np.asarray(table["word"]), np.asarray(table["n"])
-        listed = np.asarray(table["row"].is_null())
-        row = np.asarray(table["row"].fill_null(0))
-        keys, which = np.unique(word, return_inverse=True)
-        count = np.bincount(which, n * np.asarray(table["training"].cast(pa.int8())))
-        frequent = np.zeros(len(keys), bool)
-        frequent[which[listed]] = True
-        rows, at = np.unique(row[~listed], return_inverse=True)
-        own = count[which[~listed]]
-        shape, rare = (keys & (SHAPES - 1)).astype(np.int64), ~frequent
-        parts = [(0, rows, np.bincount(at, n[~listed] * np.log10(own + 1), len(rows)), np.bincount(at, n[~listed] * (own > 0), len(rows))),
-                 (1, np.arange(SHAPES), np.bincount(shape[rare], count[rare], SHAPES), np.bincount(shape[rare], count[rare] > 0, SHAPES)),
-                 (2, keys[frequent], count[frequent], count[frequent] > 0)]
-        for kind, key, amount, known in parts:
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(amount.astype(float)), pa.array(known.astype(np.int64))],
-                                             ["kind", "key", "amount", "known"])
+LOOK_UP = "kind int, key long, amount double, known long, rows array<long>, amounts array<double>, knowns array<long>"
+
+
+def _look_up(blocks: int):
+    """From sorted words: kind 0, what rare words add to each block of rows; 1, totals of each class; 2, counts of frequent words."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "word", 500_000):
+            word, n = np.asarray(table["word"]), np.asarray(table["n"])
+            listed = np.asarray(table["row"].is_null())
+            row = np.asarray(table["row"].fill_null(0))
+            keys, which = np.unique(word, return_inverse=True)
+            count = np.bincount(which, n * np.asarray(table["training"].cast(pa.int8())))
+            frequent = np.zeros(len(keys), bool)
+            frequent[which[listed]] = True
+            rows, at = np.unique(row[~listed], return_inverse=True)
+            own = count[which[~listed]]
+            added, known = np.bincount(at, n[~listed] * np.log10(own + 1), len(rows)), np.bincount(at, n[~listed] * (own > 0), len(rows))
+            order = np.argsort(rows % blocks, kind="stable")
+            block, first = np.unique(rows[order] % blocks, return_index=True)
+            ends = pa.array(np.append(first, len(rows)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x[order], kind)) for x, kind in ((rows, pa.int64()), (added, pa.float64()), (known, pa.int64()))]
+            shape, rare = (keys & (SHAPES - 1)).astype(np.int64), ~frequent
+            none = np.zeros(len(block))
+            parts = [(0, block, none, none, lists),
+                     (1, np.arange(SHAPES), np.bincount(shape[rare], count[rare], SHAPES), np.bincount(shape[rare], count[rare] > 0, SHAPES), None),
+                     (2, keys[frequent], count[frequent], count[frequent] > 0, None)]
+            for kind, key, amount, some, more in parts:
+                more = more or [pa.nulls(len(key), pa.list_(t)) for t in (pa.int64(), pa.float64(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(amount.astype(float)), pa.array(some.astype(np.int64)), *more],
+                    ["kind", "key", "amount", "known", "rows", "amounts", "knowns"])
+    return look_up
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the rare words' parts for each row, from the blocks of kind 0."""
+    for table in whole_groups(batches, "key", 100):
+        row, amount, known = (np.asarray(table[c].combine_chunks().flatten()) for c in ("rows", "amounts", "knowns"))
+        rows, at = np.unique(row, return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, amount, len(rows))), pa.array(np.bincount(at, known, len(rows)).astype(np.int64))],
+                                         ["row", "rare", "rare_known"])
 
 
 @dataclass
@@ -209,8 +232,9 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
     sample = rows.where("training").orderBy("row").limit(SAMPLE_TEXTS).select("text").toArrow()["text"].fill_null("").combine_chunks()
     keys, often = np.unique(_word_keys(sample)[0], return_counts=True)
     frequent = np.sort(keys[np.argsort(-often, kind="stable")[:FREQUENT_WORDS]])
+    blocks = rows.count() // BLOCK_ROWS + 1
     pairs = rows.drop("id").mapInArrow(_count_words(frequent), "word long, row long, n long, training boolean")
-    found = materialize(pairs.repartition("word").sortWithinPartitions("word").mapInArrow(_look_up, "kind int, key long, amount double, known long"))
+    found = materialize(pairs.repartition("word").sortWithinPartitions("word").mapInArrow(_look_up(blocks), LOOK_UP))
     counted = found.where("kind = 2").select("key", "amount").toPandas()
     by_class = found.where("kind = 1").groupBy("key").agg(F.sum("amount").alias("n"), F.sum("known").alias("v")).orderBy("key").toPandas()
     n_ends = rows.where("training").count()
@@ -238,7 +262,8 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
         model.update(sums.orderBy("cell").toPandas()["amount"].to_numpy())
     scored = materialize(rows.mapInArrow(model.score, "id long, row long, training boolean, n_tokens long, known long, base double, model double"))
     copies = scored.groupBy("row").agg(F.count("*").alias("copies"))
-    rare = found.where("kind = 0").groupBy(F.col("key").alias("row")).agg(F.sum("amount").alias("rare"), F.sum("known").alias("rare_known"))
+    rare = (found.where("kind = 0").select("key", "rows", "amounts", "knowns").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(_add_up, "row long, rare double, rare_known long"))
     each = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0))
     return scored.join(copies.join(rare, "row", "left"), "row").select(
         F.col("id").alias(id_col), "training", "n_tokens", (F.col("known") + each("rare_known")).cast("long").alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
