@@ -28,6 +28,22 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(BYTE_CODES[data], starts, ends), owners(rows)
 
 
+def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and count of all distinct terms, a slice of the rows at a time."""
+    parts, done = [], 0
+    for batch in slices(iter([pa.record_batch([texts], ["text"])]), "text"):
+        term, row = _terms(batch.column("text"))
+        order = np.lexsort((term, row))
+        term, row = term[order], row[order]
+        new = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (row[1:] != row[:-1]))[: len(term)])
+        parts.append((row[new] + done, term[new], np.diff(np.append(new, len(term)))))
+        done += batch.num_rows
+    if not parts:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+    row, term, count = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return row, term, count
+
+
 def _first_of_copies(term: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
     """False for rows whose terms nearly equal those of an earlier row; copies would make chance terms look telling."""
     first = np.ones(n, bool)
@@ -46,13 +62,11 @@ class ExampleIndex:
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, labels: np.ndarray, *, neighbours: int = 15, block: int = 64,
                  odds: float = 3.0, coverage: float = 0.05, most_terms: int = 1024):
-        term, row = _terms(texts)
+        row, term, counts = _term_counts(texts)
         first = _first_of_copies(term, row, len(labels))
-        ids, labels = ids[first], labels[first]
-        term, row = term[first[row]], (np.cumsum(first) - 1)[row[first[row]]]
-        pair, counts = np.unique(np.stack([term, row.astype(np.uint64)], 1), axis=0, return_counts=True) if len(term) else (np.empty((0, 2), np.uint64), np.empty(0))
-        known, which = np.unique(pair[:, 0], return_inverse=True)
-        row = pair[:, 1].astype(np.int64)
+        ids, labels, kept = ids[first], labels[first], first[row]
+        row, term, counts = (np.cumsum(first) - 1)[row[kept]], term[kept], counts[kept]
+        known, which = np.unique(term, return_inverse=True)
         frequency = np.bincount(which, minlength=len(known))
         toxic = np.bincount(which, labels[row] == 1, minlength=len(known))
         total = np.bincount(labels, minlength=2)
