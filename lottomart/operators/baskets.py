@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lottomart.sources.workspace import materialize
+
 
 def baskets(rows: DataFrame, basket: list[str], item: str) -> DataFrame:
     """One row per basket with its distinct non-NULL items; empty baskets are dropped."""
@@ -26,10 +28,10 @@ def _model(b: DataFrame, min_support: float, min_confidence: float):
 def frequent_itemsets(b: DataFrame, min_support: float) -> DataFrame:
     """Every itemset in at least ``min_support`` of the baskets: sorted items, size, count, support.
 
-    The baskets (one small row per basket) are kept in memory so counting
-    them and mining them read the source once.
+    The baskets (one small row per basket) are checkpointed so counting them
+    and mining them read the source once, and a later call sees new data.
     """
-    b = b.persist()
+    b = materialize(b)
     n = b.count()
     sets = _model(b, min_support, 1.0).freqItemsets
     return sets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),

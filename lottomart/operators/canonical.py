@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lottomart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from lottomart.sources.workspace import materialize
 
 
 def name_votes(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -61,11 +62,12 @@ def apply_canonical(df: DataFrame, winners: DataFrame, key: str, name: str,
 
     Rows whose key is NULL (or absent from ``winners``) get NULL, unless
     ``keep_unmatched`` keeps their original text. The winners table has one
-    row per key, so the row count never changes. It is kept in memory for
+    row per key, so the row count never changes. It is checkpointed for
     its size check and the join, and broadcast when the check shows it is
     small, otherwise joined by shuffle.
     """
-    w = winners.select(F.col(key).alias("_k"), F.col("canonical_name").alias("_canon")).persist()
+    w = winners.select(F.col(key).alias("_k"), F.col("canonical_name").alias("_canon"))
+    w = materialize(w)
     joined = df.join(broadcast_if_bounded(w, max_rows), df[key] == F.col("_k"), "left")
     repl = F.coalesce(F.col("_canon"), F.col(name)) if keep_unmatched else F.col("_canon")
     return joined.withColumn("_repl", repl).drop(name, "_k", "_canon").withColumnRenamed("_repl", name)

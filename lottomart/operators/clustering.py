@@ -16,6 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lottomart.sources.workspace import materialize
+
 
 def standardize(df: DataFrame, key: str, features: list[str]) -> DataFrame:
     """Each feature to mean 0 and population standard deviation 1 (0 when it is constant)."""
@@ -50,7 +52,7 @@ def _centroids(df: DataFrame, features: list[str], label: str) -> list[list[floa
 
 
 def kmeans_assign(z: DataFrame, key: str, features: list[str], k: int = 4, seeds=(42, 7, 2024),
-                  max_iter: int = 100, polish_steps: int = 30) -> DataFrame:
+                  max_iter: int = 100) -> DataFrame:
     """Cluster label (0-based) and distance to the cluster mean for every row of ``z``."""
     distinct = z.select(*features).distinct().limit(k).count()
     k = max(1, min(k, distinct))
@@ -66,15 +68,14 @@ def kmeans_assign(z: DataFrame, key: str, features: list[str], k: int = 4, seeds
         labelled = best_model.transform(vec).drop("_v")
     else:
         labelled = z.withColumn("_c", F.lit(0))
-    labelled = labelled.persist()
-    for _ in range(polish_steps):
+    labelled = materialize(labelled)
+    changed = True
+    while changed:  # every step lowers the total distance, so this ends
         centers = _centroids(labelled, features, "_c")
-        relabelled = labelled.withColumn("_n", _nearest(features, centers)).persist()
+        relabelled = labelled.withColumn("_n", _nearest(features, centers))
+        relabelled = materialize(relabelled)
         changed = relabelled.where(F.col("_n") != F.col("_c")).limit(1).count()
-        labelled.unpersist()
         labelled = relabelled.drop("_c").withColumnRenamed("_n", "_c")
-        if not changed:
-            break
     centers = _centroids(labelled, features, "_c")
     dist = F.lit(None).cast("double")
     for i, c in enumerate(centers):

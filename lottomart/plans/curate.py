@@ -138,7 +138,7 @@ def curate(sales: DataFrame, population: DataFrame, mapping=None,
 def _conform(df: DataFrame, schema) -> DataFrame:
     """Give a CSV extract every declared column: typed by name, missing ones as typed NULLs."""
     present = set(df.columns)
-    return df.withColumns({f.name: (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType)
+    return df.withColumns({f.name: (F.col(f.name) if f.name in present else F.lit(None)).try_cast(f.dataType)
                            for f in schema.fields})
 
 

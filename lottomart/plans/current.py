@@ -132,7 +132,10 @@ def upsert_extract(spark: SparkSession, extract: DataFrame, table_path: str, sta
     years = [r[0] for r in parsed.select("fiscal_year").distinct().collect()]
     try:
         stored = read_current(spark, table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a missing table makes this a first run; any other fault must not replace stored years.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if stored is not None:
         known = [y for y in years if y is not None]

@@ -7,6 +7,7 @@ before any join, and joins with the retailer master are at licence level.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +62,18 @@ def validate_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine(sales: DataFrame, quarantine_path: str) -> DataFrame:
-    """Append failing rows, with their issues, to a quarantine table; return the passing rows."""
+    """Append failing rows, with their issues, to a quarantine table; return the passing rows.
+
+    Rows already in the table are not added again, so a job can be rerun.
+    """
     checked = with_issues(sales)
-    (checked.where(F.size("issues") > 0).write.mode("append")
-     .partitionBy("fiscal_year").parquet(quarantine_path))
+    failing = checked.where(F.size("issues") > 0)
+    try:
+        failing = failing.exceptAll(sales.sparkSession.read.schema(failing.schema).parquet(quarantine_path).select(failing.columns))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    failing.write.mode("append").partitionBy("fiscal_year").parquet(quarantine_path)
     return checked.where(F.size("issues") == 0).drop("issues")
 
 

@@ -16,6 +16,7 @@ from lottomart.plans.common import (GROSS, LICENCE, NET, RETURNS, money_total, n
                                     scratch_share, with_grand_totals)
 from lottomart.plans.current import current_sales
 from lottomart.plans.sql_base import with_current
+from lottomart.sources.workspace import materialize
 
 # Game categories with a share column in the store features, in column order.
 FEATURE_GAMES = ("Scratch", "Grand Jackpot", "Mega Stars", "Lucky Lotto", "Two Step", "Quick Cash",
@@ -110,8 +111,8 @@ def retailer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_stores(features: DataFrame, k: int = 4, columns=CLUSTER_FEATURES) -> DataFrame:
     """k-means on standardised features; clusters numbered 1..k by mean total sales."""
     rows = features.select(LICENCE, *[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    # One row per store; kept in memory because every k-means start re-reads it.
-    z = standardize(rows, LICENCE, list(columns)).persist()
+    # One row per store; checkpointed because every k-means start re-reads it.
+    z = materialize(standardize(rows, LICENCE, list(columns)))
     labels = kmeans_assign(z, LICENCE, list(columns), k=k)
     order = (labels.join(rows.select(LICENCE, "total_net_sales"), LICENCE)
              .groupBy("cluster").agg(F.avg("total_net_sales").alias("_mean")))

@@ -70,14 +70,16 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
     The schema is taken from the files; partitions are discovered with
     ``recoverPartitions`` (without it the table would read as empty).
-    Re-registering refreshes the partition list.
+    Registering a name again replaces its catalog entry, so a new path and
+    removed partitions take effect; the files stay. A name whose files the
+    catalog owns is refused, because replacing its entry would delete them.
     """
     if spark.catalog.tableExists(name):
-        spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
-        spark.catalog.recoverPartitions(name)
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and owns its files")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 

@@ -2,9 +2,10 @@
 
 Rows are curated as in the batch job except for the name repair (which
 needs the whole history). Exact repeats are removed with streaming
-deduplication keyed on every column; because repeats carry the same
-``loaded_at``, a watermark on ``loaded_at`` bounds the deduplication state
-to the rows of the last ``dedup_delay`` instead of the whole history. The
+deduplication on a digest of all columns. Extracts may arrive in any order
+and split over any files, so no watermark limits it: the state keeps one
+digest for each distinct row, and large feeds should use the RocksDB state
+store, which holds it on disk. The
 file sink and the checkpoint give exactly-once output: a restarted query
 resumes from its last committed batch without losing or repeating rows.
 """
@@ -12,6 +13,7 @@ resumes from its last committed batch without losing or repeating rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lottomart.functions import parsing as P
@@ -30,24 +32,29 @@ def read_extract_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def curate_rows(rows: DataFrame, population: DataFrame, dedup_delay: str = "2 days") -> DataFrame:
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """Rows without exact repeats, however far apart they arrive."""
+    digest = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+    return rows.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
+
+
+def curate_rows(rows: DataFrame, population: DataFrame) -> DataFrame:
     """Streaming curation: sentinel ZIP, exact-repeat removal, population, types and derived columns.
 
     The population dimension is deduplicated on its normalised key and value,
     so joining it after the repeat removal gives the same rows as the batch
     job's join-then-deduplicate.
     """
-    keyed = rows.withColumn(ZIP, P.normalize_key(ZIP)).withWatermark("loaded_at", dedup_delay)
-    distinct_rows = keyed.dropDuplicates()
+    distinct_rows = drop_repeats(rows.withColumn(ZIP, P.normalize_key(ZIP)))
     dim = broadcast_if_bounded(clean_population(population).distinct())
     joined = distinct_rows.join(dim, ZIP, "left")
     return type_and_derive(joined).select(*STREAM_COLUMNS)
 
 
 def start_ingest(rows: DataFrame, population: DataFrame, out_path: str, checkpoint: str,
-                 available_now: bool = True, dedup_delay: str = "2 days") -> StreamingQuery:
+                 available_now: bool = True) -> StreamingQuery:
     """Append curated rows to Parquet partitioned by fiscal year, with a checkpoint."""
-    writer = (curate_rows(rows, population, dedup_delay).writeStream.format("parquet")
+    writer = (curate_rows(rows, population).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).partitionBy("fiscal_year").outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)

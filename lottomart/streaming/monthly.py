@@ -6,8 +6,7 @@ to a side table. A month is closed once a load later than its window has
 been seen; closed months can be published separately. The rule is decided per row, so results do not depend on
 batching. Running totals are keyed by region and month (a state that grows
 with the calendar, not with the data) and each batch rewrites the small
-result table; exact repeats are removed with deduplication whose state is
-bounded by a watermark on ``loaded_at``.
+result table; exact repeats are removed as in the ingestion job.
 """
 
 from __future__ import annotations
@@ -18,20 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lottomart.functions import parsing as P
 from lottomart.functions.regions import county_region
+from lottomart.streaming.ingest import drop_repeats
 
 DAY = 86400
 
 
-def parsed_rows(rows: DataFrame, lateness_days: int = 60, dedup_delay: str = "2 days") -> DataFrame:
+def parsed_rows(rows: DataFrame, lateness_days: int = 60) -> DataFrame:
     """Distinct rows with region, month, parsed net amount, the month's close and whether they count."""
-    distinct_rows = rows.withWatermark("loaded_at", dedup_delay).dropDuplicates()
+    distinct_rows = drop_repeats(rows)
     month = P.month_start("calendar_year", "calendar_month")
     closes = F.unix_date(F.add_months(month, 1)).cast("bigint") * DAY + lateness_days * DAY
     return distinct_rows.select(
         "*", county_region("retailer_location_county").alias("region"), month.alias("month"),
         P.parse_amount("net_ticket_sales_amount").alias("net_amount"),
         closes.alias("closes_at"),
-        (F.unix_seconds("loaded_at") <= closes).alias("counted"))
+        (F.unix_micros("loaded_at") <= closes * 1_000_000).alias("counted"))
 
 
 def monthly_totals(parsed: DataFrame) -> DataFrame:

@@ -12,16 +12,13 @@ from lottomart.streaming import ingest, monthly
 
 
 def arrivals(spark, data_dir, folder, parts=4):
-    """Split ticket_sales into arrival folders by loaded_at (earlier loads first)."""
+    """Split ticket_sales into arrival folders of several files, load times mixed in every one."""
     sales = tables.ticket_sales(spark, data_dir)
-    secs = F.unix_seconds("loaded_at")
-    lo, hi = sales.agg(F.min(secs), F.max(secs)).first()
-    step = (hi - lo) / parts + 1
-    part = F.floor((secs - F.lit(lo)) / F.lit(step))
+    part = F.pmod(F.hash("retailer_license_number", "loaded_at"), F.lit(parts))
     paths = []
     for i in range(parts):
         p = f"{folder}/arrival-{i}"
-        sales.where(part == i).write.parquet(p)
+        sales.where(part == i).repartition(3).write.parquet(p)
         paths.append(p)
     return paths
 
