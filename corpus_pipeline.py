@@ -24,7 +24,7 @@ REJECT_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents scored below REJECT_SCORE by labelled examples of the whole corpus."""
     examples = labelled_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity_scores(docs, examples, keep=docs.columns).where(F.col("score") < REJECT_SCORE).select(docs.columns)
+    return toxicity_scores(docs, examples, keep=docs.columns).where(F.col("score") < REJECT_SCORE).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

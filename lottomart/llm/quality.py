@@ -71,16 +71,18 @@ def _votes() -> Column:
 def fit_votes(patterns: dict[str, int], *, rounds: int = 200, most_wrong: float = 0.001) -> dict[str, float]:
     """Posterior probability of being good for each vote pattern, by expectation-maximisation from its counts.
 
-    A rule is taken to call at most ``most_wrong`` of the good documents bad.
-    Without that bound, the fit would explain a frequent defect that only one
-    rule sees as a habit of good documents.
+    Patterns without any vote for bad are good. A rule is taken to call at
+    most ``most_wrong`` of the good documents bad; without that bound, the fit
+    would explain a frequent defect that only one rule sees as a habit of good
+    documents.
     """
     if not patterns:
         return {}
     keys = sorted(patterns)
     votes = np.array([[int(v) for v in key] for key in keys])
     weight = np.array([patterns[key] for key in keys], float)
-    good = np.where((votes == 1).any(1), 0.1, 0.9)
+    accused = (votes == 1).any(1)
+    good = np.where(accused, 0.1, 1.0)
     for _ in range(rounds):
         log = np.empty((2, len(keys)))
         for c, share in enumerate((1 - good, good)):
@@ -92,7 +94,7 @@ def fit_votes(patterns: dict[str, int], *, rounds: int = 200, most_wrong: float
                 if c:
                     chance[1] = min(chance[1], most_wrong)
                 log[c] += np.log(chance)[votes[:, rule]]
-        new = 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)))
+        new = np.where(accused, 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500))), 1.0)
         if np.abs(new - good).max() < 1e-9:
             break
         good = new
