@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("ticket_sales", "retailers", "zip_population", "draws")
+TABLES = ("ticket_sales", "retailers", "zip_population", "draws", "ticket_purchases")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
