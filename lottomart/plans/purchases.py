@@ -35,7 +35,45 @@ def game_launch_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch_uptake(tables.read_table(spark, data_dir, "ticket_purchases"))
 
 
+def bought_together(purchases: DataFrame) -> DataFrame:
+    """Rules between two games of one purchase, with support, confidence and lift.
+
+    Purchases are first counted by the set of games they hold. There are few
+    such sets, so pairs are formed on a small table and not per purchase.
+    Purchases without any named game are left out.
+    """
+    sets = (purchases.where("purchase_id is not null and game_category is not null")
+            .groupBy("purchase_id").agg(F.sort_array(F.collect_set("game_category")).alias("games"))
+            .groupBy("games").agg(F.count("*").alias("n")))
+    total = sets.agg(F.sum("n").alias("total"))
+    single = sets.select(F.explode("games").alias("game"), "n").groupBy("game").agg(F.sum("n").alias("sold"))
+    pairs = (sets.select("games", F.explode("games").alias("antecedent"), "n")
+             .select("antecedent", F.explode("games").alias("consequent"), "n").where("antecedent <> consequent")
+             .groupBy("antecedent", "consequent").agg(F.sum("n").alias("purchases")))
+    joined = (pairs.join(single.toDF("antecedent", "first_sold"), "antecedent").join(single.toDF("consequent", "second_sold"), "consequent")
+              .join(F.broadcast(total)))
+    return joined.select(
+        "antecedent", "consequent", "purchases", (F.col("purchases") / F.col("total")).alias("support"),
+        (F.col("purchases") / F.col("first_sold")).alias("confidence"),
+        (F.col("purchases") / F.col("first_sold") / (F.col("second_sold") / F.col("total"))).alias("lift"))
+
+
+def true_co_purchase_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bought_together(tables.read_table(spark, data_dir, "ticket_purchases"))
+
+
 # Reference SQL (DuckDB) over the raw table.
+TRUE_CO_PURCHASE_BASKETS_SQL = """
+WITH lines AS (SELECT DISTINCT purchase_id, game_category AS game FROM ticket_purchases
+               WHERE purchase_id IS NOT NULL AND game_category IS NOT NULL),
+total AS (SELECT count(DISTINCT purchase_id) AS n FROM lines),
+single AS (SELECT game, count(*) AS n FROM lines GROUP BY game),
+pairs AS (SELECT a.game AS antecedent, b.game AS consequent, count(*) AS n
+          FROM lines a JOIN lines b ON a.purchase_id = b.purchase_id AND a.game <> b.game GROUP BY ALL)
+SELECT antecedent, consequent, pairs.n AS purchases, pairs.n / total.n AS support, pairs.n / x.n AS confidence,
+       pairs.n / x.n / (y.n / total.n) AS lift
+FROM pairs JOIN single x ON x.game = antecedent JOIN single y ON y.game = consequent, total
+"""
 GAME_LAUNCH_UPTAKE_SQL = """
 WITH sold AS (
     SELECT DISTINCT CAST(date_trunc('month', make_timestamp(epoch_us(purchased_at))) AS DATE) AS month,

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from lottomart.plans.purchases import launch_uptake
+from lottomart.plans.purchases import bought_together, launch_uptake
 
 
 def test_launch_uptake(spark):
@@ -16,3 +16,10 @@ def test_launch_uptake(spark):
         ("Old", date(2024, 9, 1), date(2024, 9, 1), 0, False),
         ("New", date(2024, 10, 1), date(2024, 12, 1), 2, True),
         ("Rare", date(2024, 12, 1), None, None, True)}
+
+
+def test_bought_together(spark):
+    rows = [(1, "A"), (1, "B"), (1, "B"), (2, "A"), (2, "B"), (3, "A"), (4, "C"), (4, None), (None, "A"), (5, None)]
+    table = spark.createDataFrame(rows, "purchase_id long, game_category string")
+    got = {(r.antecedent, r.consequent): (r.purchases, r.support, round(r.confidence, 4), round(r.lift, 4)) for r in bought_together(table).collect()}
+    assert got == {("A", "B"): (2, 0.5, 0.6667, 1.3333), ("B", "A"): (2, 0.5, 1.0, 1.3333)}
