@@ -15,7 +15,7 @@ partitioning instead of shuffling again.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lottomart.functions import parsing as P
@@ -27,6 +27,9 @@ from lottomart.sources.files import write_partitioned
 
 NATURAL_KEY = ["retailer_license_number", "month", "game_category", "ticket_price"]
 
+# Session setting: folder of a maintained current-sales table that reports read instead of the raw extracts.
+STORED_CURRENT = "spark.lottomart.currentSales"
+
 CURRENT_COLUMNS = [
     "month", "fiscal_year", "retailer_license_number", "owning_entity_retailer_number",
     "retailer_type", "region", "retailer_location_county", "retailer_location_zip_code",
@@ -35,8 +38,8 @@ CURRENT_COLUMNS = [
 ]
 
 
-def parse_rows(sales: DataFrame, mapping=None) -> DataFrame:
-    """Per-row parse of raw extract rows into the current-sales columns."""
+def parse_rows(sales: DataFrame, mapping=None, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Per-row parse of raw extract rows into the current-sales columns, plus ``extra`` ones by name."""
     net = P.parse_amount("net_ticket_sales_amount")
     price = P.parse_price("ticket_price")
     return sales.select(
@@ -56,6 +59,7 @@ def parse_rows(sales: DataFrame, mapping=None) -> DataFrame:
         net.alias("net_ticket_sales_amount"),
         unit_count(net, price).alias("number_of_ticket_sold"),
         "loaded_at",
+        *[value.alias(name) for name, value in (extra or {}).items()],
     )
 
 
@@ -71,8 +75,8 @@ def merge_revisions(parsed: DataFrame) -> DataFrame:
     return kept.distinct()
 
 
-def current_sales_of(sales: DataFrame, mapping=None) -> DataFrame:
-    """Current sales from raw extract rows.
+def current_sales_of(sales: DataFrame, mapping=None, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Current sales from raw extract rows, with ``extra`` columns parsed from them as well.
 
     Rows are hash-partitioned on (licence, month, game) straight after the
     scan. That is the one shuffle the revision window needs anyway (a subset
@@ -82,18 +86,25 @@ def current_sales_of(sales: DataFrame, mapping=None) -> DataFrame:
     """
     keyed = sales.withColumn("_month", P.month_start("calendar_year", "calendar_month"))
     spread = keyed.repartition("retailer_license_number", "_month", "game_category")
-    parsed = parse_rows(spread, mapping)
-    return merge_revisions(parsed).select(*CURRENT_COLUMNS)
+    parsed = parse_rows(spread, mapping, extra)
+    return merge_revisions(parsed).select(*CURRENT_COLUMNS, *(extra or {}))
 
 
 def current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current sales computed from the raw ``ticket_sales`` table."""
+    """Current sales for the reports.
+
+    Read from the maintained table that the session setting STORED_CURRENT
+    names, or else computed from the raw ``ticket_sales`` table.
+    """
+    stored = spark.conf.get(STORED_CURRENT, None)
+    if stored:
+        return read_current(spark, stored)
     return current_sales_of(tables.ticket_sales(spark, data_dir))
 
 
 def upsert_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sales table (all extracts merged by natural key)."""
-    return current_sales(spark, data_dir)
+    return current_sales_of(tables.ticket_sales(spark, data_dir))
 
 
 def merge_into_current(current: DataFrame, extract: DataFrame, mapping=None) -> DataFrame:

@@ -28,8 +28,16 @@ def _region_values() -> str:
 
 REGION_LOOKUP_CTE = f"region_lookup AS ({_region_values()})"
 
-# Every raw row parsed into the current-sales columns.
-PARSED_SALES_CTE = f"""
+
+def current_cte(extra: tuple[str, ...] = ()) -> str:
+    """Current sales: the latest load per natural key; rows with an incomplete key are only deduplicated.
+
+    ``extra`` names further money columns to parse and keep.
+    """
+    parsed = "".join(f"{dec('s.' + c)} AS {c}, " for c in extra)
+    kept = "".join(f"{c}, " for c in extra)
+    return f"""
+{REGION_LOOKUP_CTE},
 parsed_sales AS (
   SELECT make_date(s.calendar_year, s.calendar_month, 1) AS month,
          CAST(s.calendar_year + CASE WHEN s.calendar_month >= 9 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
@@ -46,19 +54,14 @@ parsed_sales AS (
          CASE WHEN {dec('s.ticket_price', 10, 2)} > 0
               THEN round(abs({dec('s.net_ticket_sales_amount')})::DOUBLE / {dec('s.ticket_price', 10, 2)}::DOUBLE, 13)
               ELSE 0 END AS number_of_ticket_sold,
-         s.loaded_at
+         {parsed}s.loaded_at
   FROM ticket_sales s LEFT JOIN region_lookup rl ON rl.county = lower(s.retailer_location_county)
-)"""
-
-# Latest load per natural key; rows with an incomplete key are only deduplicated.
-CURRENT_SALES_CTE = f"""
-{REGION_LOOKUP_CTE},
-{PARSED_SALES_CTE},
+),
 current_sales AS (
   SELECT DISTINCT month, fiscal_year, retailer_license_number, owning_entity_retailer_number,
          retailer_type, region, retailer_location_county, retailer_location_zip_code, game_category,
          ticket_price, gross_ticket_sales_amount, ticket_returns_amount, net_ticket_sales_amount,
-         number_of_ticket_sold, loaded_at
+         number_of_ticket_sold, {kept}loaded_at
   FROM (SELECT *, max(loaded_at) OVER (PARTITION BY retailer_license_number, month, game_category, ticket_price) AS latest
         FROM parsed_sales)
   WHERE retailer_license_number IS NULL OR month IS NULL OR game_category IS NULL
@@ -66,10 +69,9 @@ current_sales AS (
 )"""
 
 
-def with_current(select_sql: str) -> str:
+def with_current(select_sql: str, extra: tuple[str, ...] = ()) -> str:
     """A query over the ``current_sales`` CTE."""
-    return f"WITH {CURRENT_SALES_CTE}\n{select_sql}"
-
+    return f"WITH {current_cte(extra)}\n{select_sql}"
 
 
 # The population join and duplicate removal that precede curation.
