@@ -1,7 +1,7 @@
 """Command-line entry point for running the jobs with spark-submit.
 
     python -m lottomart curate --sales S --population P --out O [--table T]
-    python -m lottomart report trends.sales_by_month --data DIR --out OUT [--format parquet]
+    python -m lottomart report trends.sales_by_month --data DIR --out OUT [--format parquet] [--current TABLE]
     python -m lottomart explain trends.sales_by_month --data DIR
 
 ``curate`` runs the batch curation job. ``report`` runs any job of
@@ -16,6 +16,8 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from lottomart.plans.current import STORED_CURRENT
+
 
 def _job(name: str):
     module, _, func = name.rpartition(".")
@@ -28,7 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lottomart")
     sub = parser.add_subparsers(dest="command", required=True)
     c = sub.add_parser("curate", help="curate raw extracts into the partitioned sales table")
-    c.add_argument("--sales", required=True)
+    c.add_argument("--sales", nargs="*", default=[], help="locations of sales extracts")
+    c.add_argument("--sales-tables", nargs="*", default=[], help="catalog tables holding sales extracts")
     c.add_argument("--population", required=True)
     c.add_argument("--out", required=True)
     c.add_argument("--table")
@@ -38,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--data", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--format", default="parquet")
+    r.add_argument("--current", help="maintained current-sales table to read instead of the raw extracts")
     e = sub.add_parser("explain", help="print a job's formatted physical plan")
     e.add_argument("job")
     e.add_argument("--data", required=True)
@@ -47,8 +51,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "curate":
         from lottomart.plans import curate
         curate.run(spark, args.sales, args.population, args.out, table=args.table,
-                   input_format=args.input_format)
+                   input_format=args.input_format, sales_tables=args.sales_tables)
     elif args.command == "report":
+        if args.current:
+            spark.conf.set(STORED_CURRENT, args.current)
         _job(args.job)(spark, args.data).write.mode("overwrite").format(args.format).save(args.out)
     else:
         _job(args.job)(spark, args.data).explain("formatted")

@@ -1,18 +1,17 @@
-"""Period-over-period growth by an equi-join on a shifted period index.
+"""Period-over-period growth by a window over a period index.
 
-A self-join on ``index - step`` finds the value of exactly ``step`` periods
-earlier, so a missing period gives NULL instead of silently comparing with
-an older one (which ``lag`` would do). It needs no window, so a series with
-no grouping keys is never funnelled through a single task.
+The window's range holds exactly the period ``step`` earlier, so a missing
+period gives NULL instead of silently comparing with an older one (which
+``lag`` would do). Series are aggregated first: one has a row per period, so
+its length is bounded by the calendar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def month_index(d: Column | str) -> Column:
     """Months since year 0 for a date: consecutive months differ by one."""
     d = F.col(d) if isinstance(d, str) else d
@@ -36,16 +35,11 @@ def with_previous(df: DataFrame, keys: list[str], index: Column, value: str,
     """Add the value of the same keys ``step`` periods earlier (NULL if absent).
 
     ``df`` has one row per keys and period; ``index`` numbers periods so
-    that adjacent ones differ by one. Keys compare NULL-safely.
+    that adjacent ones differ by one. NULL is a key value like any other.
     """
-    cur = df.withColumn("_idx", index)
-    prev = cur.select(*[F.col(k).alias(f"_prev_{k}") for k in keys],
-                      (F.col("_idx") + step).alias("_prev_idx"), F.col(value).alias(previous))
-    cond = F.col("_idx") == F.col("_prev_idx")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_prev_{k}"))
-    out = cur.join(prev, cond, "left")
-    return out.select(*df.columns, previous)
+    earlier = Window.partitionBy(*keys).orderBy("_idx").rangeBetween(-step, -step)
+    value_then = F.when(F.col("_idx").isNotNull(), F.max(value).over(earlier))
+    return df.withColumn("_idx", index).withColumn(previous, value_then).drop("_idx")
 
 
 def growth(df: DataFrame, keys: list[str], index: Column, value: str, step: int = 1,

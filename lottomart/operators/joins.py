@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be broadcast. Dimensions
@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows ."""
+    """True when ``df`` has at most ``max_rows`` rows."""
     return df.count() <= max_rows
 
 
@@ -25,15 +25,6 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition matching NULL keys to NULL keys (NULL is a group value)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def enrich(fact: DataFrame, dim: DataFrame, on: str | list[str],
            max_rows: int = DEFAULT_BROADCAST_ROWS, require_unique: bool = False) -> DataFrame:
     """Left-join a dimension onto a fact table, broadcasting a checked-small dimension.

@@ -4,9 +4,9 @@ Steps, in this order (the order is part of the meaning):
 
 1. The ZIP key of sales and population becomes text; NULL or empty becomes
    ``UNKNOWN`` on both sides, so missing keys match each other.
-2. Population (plain digits only) is left-joined on ZIP. A ZIP repeated in
-   the population extract repeats the sale.
-3. Rows equal in every column are removed.
+2. Rows equal in every column are removed.
+3. Population (plain digits only) is left-joined on ZIP. A ZIP with several
+   populations repeats the sale.
 4. Amounts, price and month-end date are parsed leniently (bad text is NULL).
 5. Derived columns: retailer group, region, absolute amounts, ticket counts,
    negative-sale flag, price text. Eight label columns are dropped.
@@ -23,6 +23,8 @@ window of the fact table by owner (one chain may hold a large share of rows).
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,10 @@ from lottomart.functions.retail import (negative_flag, price_label, retailer_gro
 from lottomart.operators.canonical import apply_canonical, canonical_names, name_variants
 from lottomart.operators.joins import enrich
 from lottomart.sources import tables
-from lottomart.sources.files import read_csv_extract, register_table, write_partitioned
+from lottomart.sources.files import normalize_names, read_csv_extract, register_table, write_partitioned
 from lottomart.sources.schemas import CURATION_DROPPED, TICKET_SALES, ZIP_POPULATION
 from lottomart.plans.sql_base import CURATED_CTE, DEDUPED_SALES_CTE
-from lottomart.sources.workspace import scratch_path
+from lottomart.sources.workspace import scratch_folder, scratch_path
 
 ZIP = "retailer_location_zip_code"
 LICENCE = "retailer_license_number"
@@ -66,13 +68,16 @@ def clean_population(population: DataFrame) -> DataFrame:
 
 
 def join_population(sales: DataFrame, population: DataFrame, require_unique: bool = False) -> DataFrame:
-    """Sales with the normalised ZIP first and the population last (left join).
+    """Distinct sales with the normalised ZIP first and the population last (left join).
 
-    ``require_unique`` rejects a population extract with a repeated ZIP
-    instead of letting it repeat sales rows.
+    Repeats are removed on both sides before the join, which gives the same
+    rows as removing them after it but never shuffles rows that a repeated ZIP
+    multiplied. ``require_unique`` rejects a population extract with a
+    repeated ZIP instead of letting it repeat sales rows.
     """
-    return enrich(sales.withColumn(ZIP, P.normalize_key(ZIP)), clean_population(population), ZIP,
-                  require_unique=require_unique)
+    dimension = clean_population(population)
+    return enrich(sales.withColumn(ZIP, P.normalize_key(ZIP)).distinct(),
+                  dimension if require_unique else dimension.distinct(), ZIP, require_unique=require_unique)
 
 
 def type_and_derive(df: DataFrame, mapping=None) -> DataFrame:
@@ -100,8 +105,7 @@ def type_and_derive(df: DataFrame, mapping=None) -> DataFrame:
 def prepare(sales: DataFrame, population: DataFrame, mapping=None,
             require_unique_population: bool = False) -> DataFrame:
     """Steps 1-5: the curated rows before name repair."""
-    joined = join_population(sales, population, require_unique_population)
-    return type_and_derive(joined.distinct(), mapping)
+    return type_and_derive(join_population(sales, population, require_unique_population), mapping)
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:
@@ -135,47 +139,58 @@ def curate(sales: DataFrame, population: DataFrame, mapping=None,
     return repair_names(prepared).select(*CURATED_COLUMNS)
 
 
-def _conform(df: DataFrame, schema) -> DataFrame:
-    """Give a CSV extract every declared column: typed by name, missing ones as typed NULLs."""
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Give an extract every declared column: bound by normalised header, missing ones as typed NULLs."""
+    df = normalize_names(df)
     present = set(df.columns)
     return df.withColumns({f.name: (F.col(f.name) if f.name in present else F.lit(None)).try_cast(f.dataType)
                            for f in schema.fields})
 
 
-def read_inputs(spark: SparkSession, sales_path: str, population_path: str,
-                input_format: str = "parquet") -> tuple[DataFrame, DataFrame]:
-    """Raw sales and population from Parquet, or from headed CSV extracts.
+def read_extract(spark: SparkSession, path: str, schema, input_format: str = "parquet") -> DataFrame:
+    """A raw table from Parquet with the declared schema, or from a folder of headed CSV files.
 
     CSV headers are normalised (``Retailer Location Zip Code`` becomes
     ``retailer_location_zip_code``) and bound by name; every field is read as
     text and the declared columns are then typed with lenient casts.
     """
     if input_format == "parquet":
-        return (spark.read.schema(TICKET_SALES).parquet(sales_path),
-                spark.read.schema(ZIP_POPULATION).parquet(population_path))
+        return spark.read.schema(schema).parquet(path)
     if input_format != "csv":
         raise ValueError(f"unsupported input format {input_format!r}")
-    sales = _conform(read_csv_extract(spark, sales_path), TICKET_SALES)
-    population = _conform(read_csv_extract(spark, population_path), ZIP_POPULATION)
-    return sales, population
+    return conform(read_csv_extract(spark, path), schema)
+
+
+def stack_sales(extracts: list[DataFrame]) -> DataFrame:
+    """Sales extracts of any years as one table; a column that an extract lacks is NULL there."""
+    return tables.stack_extracts([conform(e, TICKET_SALES) for e in extracts])
 
 
-def run(spark: SparkSession, sales_path: str, population_path: str, out_path: str,
-        table: str | None = None, stage_path: str | None = None, input_format: str = "parquet") -> DataFrame:
+def run(spark: SparkSession, sales: str | list[str], population_path: str, out_path: str, table: str | None = None,
+        stage_path: str | None = None, input_format: str = "parquet", sales_tables: list[str] | None = None) -> DataFrame:
     """Curate the extracts at the given locations into partitioned Parquet.
 
     Replaces the whole output (years absent from the input disappear; a NULL
     fiscal year lands in the default partition) and, when ``table`` is
     given, registers the output in the catalog with its partitions. Rerunning
-    on the same inputs rebuilds the same table. ``input_format`` is
-    ``parquet`` or ``csv``.
+    on the same inputs rebuilds the same table. ``sales`` names one location
+    or several, in ``input_format`` (``parquet`` or ``csv``);
+    ``sales_tables`` names catalog tables whose rows are added to them.
     """
-    sales, population = read_inputs(spark, sales_path, population_path, input_format)
-    curated = curate(sales, population, stage_path=stage_path or scratch_path(spark, "curate-stage"))
-    write_partitioned(curated, out_path, "fiscal_year", mode="overwrite")
-    if table:
-        return register_table(spark, table, out_path)
-    return spark.read.parquet(out_path)
+    paths = [sales] if isinstance(sales, str) else list(sales)
+    extracts = [read_extract(spark, p, TICKET_SALES, input_format) for p in paths]
+    extracts += [tables.read_catalog_table(spark, name) for name in sales_tables or []]
+    population = read_extract(spark, population_path, ZIP_POPULATION, input_format)
+    return publish(spark, stack_sales(extracts), population, out_path, table, stage_path)
+
+
+def publish(spark: SparkSession, sales: DataFrame, population: DataFrame, out_path: str, table: str | None = None,
+            stage_path: str | None = None, replace_all: bool = True) -> DataFrame:
+    """Curate, write by fiscal year and register; without ``stage_path`` the staged rows are removed afterwards."""
+    with nullcontext(stage_path) if stage_path else scratch_folder(spark, "curate-stage") as stage_at:
+        write_partitioned(curate(sales, population, stage_path=stage_at), out_path, "fiscal_year", dynamic=not replace_all)
+    out = register_table(spark, table, out_path) if table else spark.read.parquet(out_path)
+    return out.select(*CURATED_COLUMNS)
 
 
 def refresh_partitions(spark: SparkSession, extract: DataFrame, population: DataFrame, table_path: str,
@@ -187,11 +202,7 @@ def refresh_partitions(spark: SparkSession, extract: DataFrame, population: Data
     ``table`` the catalog's partition list is refreshed. Rerunning with the
     same extract leaves the same table.
     """
-    curated = curate(extract, population, stage_path=stage_path or scratch_path(spark, "refresh-stage"))
-    write_partitioned(curated, table_path, "fiscal_year", mode="overwrite", dynamic=True)
-    if table:
-        return register_table(spark, table, table_path).select(*CURATED_COLUMNS)
-    return spark.read.parquet(table_path).select(*CURATED_COLUMNS)
+    return publish(spark, extract, population, table_path, table, stage_path, replace_all=False)
 
 
 def curate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +227,7 @@ def sales_by_region_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def location_name_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that vote on names: after the population join and duplicate removal."""
-    return join_population(tables.ticket_sales(spark, data_dir),
-                           tables.zip_population(spark, data_dir)).distinct()
+    return join_population(tables.ticket_sales(spark, data_dir), tables.zip_population(spark, data_dir))
 
 
 def canonical_location_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from lottomart.operators.series import linear_seasonal_forecast, month_calendar
 from lottomart.plans.common import NET
 from lottomart.plans.current import current_sales
 from lottomart.plans.sql_base import with_current
+from lottomart.sources.workspace import materialize
 
 
 def forecast(current: DataFrame, by: list[str], horizon: int = 12) -> DataFrame:
@@ -20,7 +21,8 @@ def forecast(current: DataFrame, by: list[str], horizon: int = 12) -> DataFrame:
     rows = current
     for key in by:
         rows = rows.where(F.col(key).isNotNull())
-    monthly = rows.groupBy(*by, "month").agg(F.sum(NET).alias("net_sales"))
+    # One row per series and month, read several times by the fit.
+    monthly = materialize(rows.groupBy(*by, "month").agg(F.sum(NET).alias("net_sales")))
     return linear_seasonal_forecast(monthly, by, "net_sales", horizon)
 
 
@@ -46,17 +48,17 @@ def backtest(current: DataFrame, by: list[str] = ["region"], holdout: int = 12)
     Series with no months before the held-out window are left out. ``actual``
     is the month's net sales (0 without rows).
     """
-    bounds = current.agg(F.max("month").alias("_hi"))
+    sales = materialize(current.groupBy(*by, "month").agg(F.sum(NET).alias("net_sales")))
+    bounds = sales.agg(F.max("month").alias("_hi"))
     bounds = bounds.withColumn("_lo", F.add_months("_hi", -(holdout - 1)))
-    tagged = current.join(F.broadcast(bounds), how="inner")
-    train = tagged.where(F.col("month") < F.col("_lo"))
-    monthly = train.groupBy(*by, "month").agg(F.sum(NET).alias("net_sales"))
+    tagged = sales.join(F.broadcast(bounds), how="inner")
+    monthly = tagged.where(F.col("month") < F.col("_lo")).select(*by, "month", "net_sales")
     series = monthly.select(*by).distinct()
     window = month_calendar(bounds, [], "_lo", "_hi", "month")
     targets = series.join(F.broadcast(window), how="inner")
     predicted = linear_seasonal_forecast(monthly, by, "net_sales", targets=targets)
-    actual = (tagged.where(F.col("month") >= F.col("_lo")).groupBy(*by, "month")
-              .agg(F.sum(NET).cast("double").alias("_actual")))
+    actual = (tagged.where(F.col("month") >= F.col("_lo"))
+              .select(*by, "month", F.col("net_sales").cast("double").alias("_actual")))
     out = predicted.join(actual, by + ["month"], "left").withColumn(
         "actual", F.coalesce("_actual", F.lit(0.0)))
     err = F.when(F.col("actual") != 0, F.abs(F.col("actual") - F.col("forecast")) / F.abs("actual"))

@@ -40,7 +40,7 @@ def volume_tiers(current: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     Cuts are exact percentiles with linear interpolation between closest
     ranks, found with the distributed ``operators.ranking.exact_percentiles``.
     """
-    totals = licensed(current).groupBy(LICENCE).agg(net_sales()).where(F.col("net_sales").isNotNull())
+    totals = materialize(licensed(current).groupBy(LICENCE).agg(net_sales()).where(F.col("net_sales").isNotNull()))
     cuts = exact_percentiles(totals, [], "net_sales", list(probs)).select(F.col("percentiles").alias("_cuts"))
     x = F.col("net_sales").cast("double")
     tier = F.lit(len(probs) + 1)
@@ -126,8 +126,14 @@ def cluster_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard(current: DataFrame) -> DataFrame:
-    """One row per store combining tier, preferred game, mix segment, status and latest growth."""
+    """One row per store combining tier, preferred game, mix segment, status and latest growth.
+
+    Every part needs only sums per store, month and game, so these are
+    computed once and stand in for the current sales.
+    """
     from lottomart.plans.lifecycle import selling_life, store_yearly_growth
+    current = materialize(current.groupBy(LICENCE, "fiscal_year", "month", "game_category")
+                          .agg(F.sum(NET).alias(NET), F.sum(GROSS).alias(GROSS)))
     stores = licensed(current).select(LICENCE).distinct()
     latest = (store_yearly_growth(current).groupBy(LICENCE)
               .agg(F.max_by("growth", "fiscal_year").alias("latest_growth")))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,6 +44,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def persist_small(df: DataFrame) -> DataFrame:
-    """Keep a small result in memory (spilling to disk) for reuse by later actions."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder name under the checkpoint root; what was written there is removed at the end."""
+    name = scratch_path(spark, label)
+    try:
+        yield name
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
