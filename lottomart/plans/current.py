@@ -14,7 +14,6 @@ partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from lottomart.functions.regions import county_region
 from lottomart.functions.retail import retailer_type, unit_count
 from lottomart.plans.sql_base import with_current
 from lottomart.sources import tables
-from lottomart.sources.files import write_partitioned
+from lottomart.sources.files import read_if_stored, write_partitioned
 
 NATURAL_KEY = ["retailer_license_number", "month", "game_category", "ticket_price"]
 
@@ -141,14 +140,9 @@ def upsert_extract(spark: SparkSession, extract: DataFrame, table_path: str, sta
     """
     parsed = parse_rows(extract, mapping)
     years = [r[0] for r in parsed.select("fiscal_year").distinct().collect()]
-    try:
-        stored = read_current(spark, table_path)
-    except AnalysisException as error:
-        # Only a missing table makes this a first run; any other fault must not replace stored years.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
+    stored = read_if_stored(spark, table_path)
     if stored is not None:
+        stored = stored.select(*CURRENT_COLUMNS)
         known = [y for y in years if y is not None]
         touched = F.col("fiscal_year").isin(known)
         if None in years:

@@ -15,12 +15,19 @@ from lottomart.operators.series import fill_months, month_calendar
 from lottomart.plans.common import GROSS, LICENCE, NET, OWNER, RETURNS, net_sales, ratio, with_grand_totals
 from lottomart.plans.current import current_sales
 from lottomart.plans.sql_base import with_current
+from lottomart.sources.files import read_if_stored
+from lottomart.sources.workspace import materialize, scratch_folder
 
 
 def licensed(current: DataFrame) -> DataFrame:
     return current.where(F.col(LICENCE).isNotNull())
 
 
+def selling_months(current: DataFrame) -> DataFrame:
+    """Distinct licences (NULL included), months and fiscal years with rows, stored for repeated use."""
+    return materialize(current.select(LICENCE, "month", "fiscal_year").distinct())
+
+
 def store_months(current: DataFrame) -> DataFrame:
     """One row per licence and month with rows: the month's net sales."""
     return licensed(current).groupBy(LICENCE, "month").agg(net_sales())
@@ -37,6 +44,7 @@ def retailer_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selling_life(current: DataFrame, new_within: int = 11) -> DataFrame:
     """First and last month, active and gap months, and new/active/lapsed status per store."""
+    current = selling_months(current)
     latest = current.agg(F.max("month").alias("_m"))
     life = (licensed(current).groupBy(LICENCE)
             .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
@@ -56,7 +64,7 @@ def retailer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_month(current: DataFrame) -> DataFrame:
     """Active, new and lapsed store counts per month of the sales history."""
-    stores = licensed(current)
+    stores = licensed(selling_months(current))
     life = stores.groupBy(LICENCE).agg(F.min("month").alias("first"), F.max("month").alias("last"))
     bounds = stores.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     cal = month_calendar(bounds, [], "lo", "hi", "month").join(F.broadcast(bounds.select("hi")), how="inner")
@@ -76,7 +84,7 @@ def new_and_lapsed_retailers_by_month(spark: SparkSession, data_dir: str) -> Dat
 
 def cohorts(current: DataFrame) -> DataFrame:
     """Retention of each fiscal-year cohort of new stores in every later fiscal year."""
-    stores = licensed(current)
+    stores = licensed(selling_months(current))
     first = stores.groupBy(LICENCE).agg(F.min("month").alias("first"))
     cohort = first.select(LICENCE, fiscal_year_of(F.year("first"), F.month("first")).alias("cohort"))
     years = stores.select(LICENCE, "fiscal_year").distinct()
@@ -176,6 +184,21 @@ def update_ownership_history(stored: DataFrame, current: DataFrame, extract_lice
     return kept.unionByName(rebuilt)
 
 
+def save_ownership_history(spark: SparkSession, current: DataFrame, extract: DataFrame, path: str) -> DataFrame:
+    """Bring the history table at ``path`` up to date with an extract that ``current`` already holds.
+
+    The first call writes the whole history. Saving the same extract again
+    leaves the same table.
+    """
+    stored = read_if_stored(spark, path)
+    history = ownership_periods(current) if stored is None else update_ownership_history(stored, current, extract)
+    # The new version is complete in the scratch folder before the old one is replaced.
+    with scratch_folder(spark, "ownership") as stage:
+        history.write.parquet(stage)
+        spark.read.parquet(stage).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def owner_changes(current: DataFrame) -> DataFrame:
     """Ownership changes per fiscal year: periods that start after a store's first period.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,16 @@ def read_csv_extract(spark: SparkSession, path: str,
     return df
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Parquet at ``path``, or None when nothing is stored there yet; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_partitioned(df: DataFrame, path: str, by: str | list[str] = "fiscal_year",
                       mode: str = "overwrite", dynamic: bool = False) -> None:
     """Write Parquet partitioned by ``by``.

@@ -2,6 +2,8 @@
 
 import importlib
 
+import pytest
+
 from lottomart.plans import curate, current
 
 
@@ -44,3 +46,29 @@ def test_no_cartesian_products(spark, sf_small):
     for module, job in jobs:
         text = plan_text(getattr(importlib.import_module(f"lottomart.plans.{module}"), job)(spark, sf_small))
         assert "CartesianProduct" not in text, job
+
+
+@pytest.mark.parametrize("name", [
+    "trends.yoy_growth", "trends.month_over_month_growth", "forecast.forecast_sales_by_region", "forecast.forecast_backtest",
+    "segments.retailer_scorecard", "segments.segment_by_volume", "rankings.consistent_top_parents", "lifecycle.cohort_retention",
+    "lifecycle.retailer_lifecycle", "lifecycle.new_and_lapsed_retailers_by_month", "demand.forecast_scratch_demand"])
+def test_sales_are_scanned_once(spark, sf_small, monkeypatch, name):
+    """Counts scans in the result's plan and in those of all checkpoints made on the way."""
+    frame = type(spark.range(1))
+    plans, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, eager=True: plans.append(plan_text(df)) or checkpoint(df, eager))
+    module, job = name.split(".")
+    plans.append(plan_text(getattr(importlib.import_module(f"lottomart.plans.{module}"), job)(spark, sf_small)))
+    assert sum(p.count("FileScan parquet") for p in plans) == 1
+
+
+def test_reports_read_a_stored_current_table(spark, sf_small, tmp_path):
+    from lottomart.plans import trends
+    path = str(tmp_path / "current")
+    want = sorted(map(tuple, trends.sales_by_month(spark, sf_small).collect()))
+    current.save_current(current.current_sales(spark, sf_small), path)
+    spark.conf.set(current.STORED_CURRENT, path)
+    try:
+        assert sorted(map(tuple, trends.sales_by_month(spark, "/no/raw/tables").collect())) == want
+    finally:
+        spark.conf.unset(current.STORED_CURRENT)
