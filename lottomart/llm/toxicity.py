@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled texts becomes a TF-IDF index over the terms that
-tell the two labels apart. Postings are grouped in blocks of examples with the
+A bounded sample of labelled texts becomes a TF-IDF index over the words and
+parts of words that tell the two labels apart. Postings are grouped in blocks of examples with the
 greatest weight of each term; a block whose bound cannot reach the current
 k-th best cosine is skipped, so the neighbours are exact. Closer neighbours
 weigh more in the vote.
@@ -19,24 +19,64 @@ from pyspark.sql import types as T
 
 from lottomart.llm.text import BYTE_CODES, IS_LETTER, LOWER, mix, owners, slices, span_hashes, text_buffer, words
 
-
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all lower-case letter runs, and the row of each."""
+PART = 5
+#: Occurrences of a word part per word of the text; each share that is reached makes a term of its own.
+SHARES = (1 / 256, 1 / 128, 1 / 64, 1 / 32)
+MARKS = mix(np.arange(1, len(SHARES) + 1, dtype=np.uint64))
+
+
+def _word_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and word of every run of PART characters inside a word."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    at = np.flatnonzero((np.cumsum(inside[:-1], dtype=np.int8) > 0) & (data & 0xC0 != 0x80))  # first bytes of characters
+    word = np.searchsorted(starts, at, side="right") - 1
+    whole = np.flatnonzero(word[: len(at) - PART + 1] == word[PART - 1 :]) if len(at) >= PART else np.empty(0, np.int64)
+    word = word[whole]
+    after = np.append(at, len(data))[whole + PART]
+    return at[whole], np.minimum(after, ends[word]), word
+
+
+def _count(row: np.ndarray, term: np.ndarray, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of row and term, and how often each occurs; only terms among ``known``, if given."""
+    if known is not None:
+        hit = known[np.minimum(np.searchsorted(known, term), len(known) - 1)] == term
+        row, term = row[hit], term[hit]
+    order = np.lexsort((term, row))
+    row, term = row[order], term[order]
+    new = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (row[1:] != row[:-1]))[: len(term)])
+    return row[new], term[new], np.diff(np.append(new, len(term)))
+
+
+def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and count of all distinct terms, sorted by row and term; with ``known`` at least those among them.
+
+    Terms are the hashes of lower-case words, and of word parts that make up
+    one of SHARES or more of the text: so a stem counts in all its forms, while
+    a chance use of it in a long text does not.
+    """
     data, rows = text_buffer(texts)
     data = LOWER[data]
     starts, ends, rows = words(data, rows, IS_LETTER)
-    return span_hashes(BYTE_CODES[data], starts, ends), owners(rows)
+    codes, row = BYTE_CODES[data], owners(rows)
+    first, last, word = _word_parts(data, starts, ends)
+    found = [_count(row, span_hashes(codes, starts, ends), known)]
+    part_row, part, count = _count(row[word], span_hashes(codes, first, last), None if known is None else np.unique(known ^ MARKS[:, None]))
+    for mark, share in zip(MARKS, SHARES, strict=True):
+        often = count >= share * np.diff(rows)[part_row]
+        found.append((part_row[often], part[often] ^ mark, count[often]))
+    row, term, count = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((term, row))
+    return row[order], term[order], count[order]
 
 
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, term and count of all distinct terms, a slice of the rows at a time."""
     parts, done = [], 0
     for batch in slices(iter([pa.record_batch([texts], ["text"])]), "text"):
-        term, row = _terms(batch.column("text"))
-        order = np.lexsort((term, row))
-        term, row = term[order], row[order]
-        new = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (row[1:] != row[:-1]))[: len(term)])
-        parts.append((row[new] + done, term[new], np.diff(np.append(new, len(term)))))
+        row, term, count = _terms(batch.column("text"))
+        parts.append((row + done, term, count))
         done += batch.num_rows
     if not parts:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -61,7 +101,7 @@ class ExampleIndex:
     """Block-max inverted index of labelled example texts."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, labels: np.ndarray, *, neighbours: int = 15, block: int = 64,
-                 odds: float = 3.0, coverage: float = 0.05, most_terms: int = 1024):
+                 odds: float = 3.0, least: int = 5, most_terms: int = 1024):
         row, term, counts = _term_counts(texts)
         first = _first_of_copies(term, row, len(labels))
         ids, labels, kept = ids[first], labels[first], first[row]
@@ -71,11 +111,11 @@ class ExampleIndex:
         toxic = np.bincount(which, labels[row] == 1, minlength=len(known))
         total = np.bincount(labels, minlength=2)
         ratio = (toxic + 0.5) / (total[1] + 1) * (total[0] + 1) / (frequency - toxic + 0.5)
-        # A telling term occurs in a fair share of one label's examples, so the words of a few long texts don't count.
+        # A telling term occurs in several different examples of one label, so the words of a few long texts don't count.
         # Chi-square of term against label; by chance, one term in all would reach about twice the log of their number.
         expected = frequency * total[1] / max(1, total.sum())
         surprise = (toxic - expected) ** 2 / np.maximum(1e-9, expected * total[0] / max(1, total.sum()))
-        common = (toxic >= coverage * total[1]) | (frequency - toxic >= coverage * total[0])
+        common = np.maximum(toxic, frequency - toxic) >= least
         chosen = np.flatnonzero(common & (np.abs(np.log(ratio)) >= np.log(odds)) & (surprise >= 2 * np.log(len(known) + 1)))
         chosen = np.sort(chosen[np.argsort(-surprise[chosen], kind="stable")[:most_terms]])
         self.terms, self.rarity = known[chosen], np.log1p(len(labels) / frequency[chosen])
@@ -123,14 +163,13 @@ class ExampleIndex:
         for batch in slices(batches, "text"):
             scores, nearest = np.full(batch.num_rows, self.prior), [[] for _ in range(batch.num_rows)]
             if len(self.terms):
-                term, row = _terms(batch.column("text"))
+                rows, term, counts = _terms(batch.column("text"), self.terms)
                 place = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
                 hit = self.terms[place] == term
-                pair, counts = np.unique(row[hit] * len(self.terms) + place[hit], return_counts=True)
-                rows = pair // len(self.terms)
+                rows, place, counts = rows[hit], place[hit], counts[hit]
                 edges = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
                 for a, b in zip(edges[:-1], edges[1:], strict=True):
-                    scores[rows[a]], nearest[rows[a]] = self.score(pair[a:b] % len(self.terms), counts[a:b])
+                    scores[rows[a]], nearest[rows[a]] = self.score(place[a:b], counts[a:b])
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores), pa.array(nearest, pa.list_(pa.int64()))],
                                              [*batch.schema.names[1:], "score", "nearest"])
 
