@@ -3,8 +3,10 @@
 import hashlib
 import re
 
+import pyarrow as pa
+
 from lottomart.llm.byte_repeats import drop_repeated_bytes, remove_repeated_bytes
-from lottomart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from lottomart.llm.near_duplicates import _compare, drop_near_duplicates, near_duplicate_groups
 from lottomart.llm.passage_repeats import SuffixAutomaton, remove_repeated_passages
 
 
@@ -66,6 +68,15 @@ def test_near_duplicates(docs, texts):
     assert len(set(root.values())) < len(texts) - 10
 
 
+def test_texts_that_lack_the_same_part_of_the_centre_meet_again():
+    common = " ".join(f"w{i}" for i in range(160))
+    centre, a, b = (common + "".join(f" {end}{i}" for i in range(n)) for end, n in (("c", 22), ("a", 12), ("b", 12)))
+    batch = pa.record_batch([pa.array([2, 3]), pa.array([1, 1]), pa.array([a, b]), pa.array([centre, centre])], ["node", "hub", "text", "hub_text"])
+    (result,) = _compare(85)(iter([batch]))
+    first, second = result.column("rest").to_pylist()
+    assert result.column("linked").to_pylist() == [False, False] and set(first) & set(second)
+
+
 def test_odd_and_empty_tables(odd, empty):
     for clean in (drop_repeated_bytes, drop_near_duplicates):
         assert clean(empty).collect() == []
