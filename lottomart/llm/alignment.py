@@ -1,10 +1,11 @@
 """Align the tokens of two tokenizers and measure how well their ids match.
 
 Documents with the same text are brought together first, so each distinct text
-is tokenized and aligned once and counts as often as it occurs. Offsets where
-tokens of both kinds end cut a text into groups; tokens of one group are linked.
-Pair counts are summed over the corpus, go back to the texts, and from there to
-the documents.
+is aligned once and counts as often as it occurs. Offsets where tokens of both
+kinds end cut a text into groups; tokens of one group are linked. No token of
+either kind goes on from one word into the space before the next, so a task
+tokenizes and aligns each of its distinct words once. Pair counts are summed over
+the corpus, go back to the texts, and from there to the documents.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,9 @@ from lottomart.sources.workspace import materialize
 
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE = 1 << 22
+#: Words with the spaces before them; a text is only cut between a letter or sign and a space.
+WORD = re.compile(r" \s*+(?:\S++(?:[^\S ]\s*+)?+)*+")
+SLICE, BLOCK = 1 << 23, 1 << 12
 #: Groups with more links than this list each pair of ids once, with its number of links.
 CROWDED = 1 << 12
 ALIGNED = ("part string, text_keys array<string>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>, "
@@ -51,6 +56,11 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
             for i, p in enumerate(pieces)]
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its size, end to end."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - starts, sizes)
+
+
 def _cross(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group, pair (a id in the upper half) and number of links for every a and b token of a group; sorted by group."""
     times_a, times_b = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
@@ -64,9 +74,8 @@ def _cross(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarra
             return group[order], ids[order], np.concatenate([np.ones(few.sum(), np.int64), times])[order]
         (group_a, a, times_a), (group_b, b, times_b) = condense(group_a, a), condense(group_b, b)
     size = np.bincount(group_b, minlength=n_groups)
-    partners = size[group_a]
-    left = np.repeat(np.arange(len(a)), partners)
-    right = np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners - (np.cumsum(size) - size)[group_a], partners)
+    left = np.repeat(np.arange(len(a)), size[group_a])
+    right = _ranges((np.cumsum(size) - size)[group_a], size[group_a])
     return group_a[left], a[left] << 32 | b[right], times_a[left] * times_b[right]
 
 
@@ -85,29 +94,51 @@ class Aligner:
         self.spelled = [[b""] * (1 + max(self.vocabulary.values())), piece_bytes(self.pieces)]
         for token, i in self.vocabulary.items():
             self.spelled[0][i] = token
+        if any("▁" in self.pieces.id_to_piece(i).lstrip("▁") for i in range(self.pieces.get_piece_size())):
+            raise ValueError("only SentencePiece models without pieces of several words can be aligned")
         self.sizes = [np.array([len(x) for x in spelled]) for spelled in self.spelled]
         ids = [str(i) for i in range(max(map(len, self.spelled)))]
         self.named = [i + mark for mark in ",|;" for i in ids]
 
-    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of all texts end to end and n + 1 offsets, for both kinds; none where either doesn't spell the text."""
-        both = []
-        for text, pieces in zip(texts, self.pieces.encode(texts, num_threads=1), strict=True):
-            pair = self.bytes_model.encode_ordinary(" " + text), pieces
-            data = (" " + text).encode()
-            sound = text and all(b"".join(map(spelled.__getitem__, ids)) == data for spelled, ids in zip(self.spelled, pair, strict=True))
-            both.append([np.array(ids if sound else [], np.int64) for ids in pair])
-        return ([np.concatenate(x) for x in zip(*both, strict=True)], [np.concatenate([[0], np.cumsum([len(i) for i in x])]) for x in zip(*both, strict=True)])
-
-    def align(self, keys: list[str], copies: np.ndarray, ids: list[np.ndarray], rows: list[np.ndarray]) -> pa.RecordBatch:
+    def tokens(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids of both kinds and how many of them each word has; the words are read in one go. A word that either kind doesn't spell out has none."""
+        text = "".join(words)
+        pair, data = (self.bytes_model.encode_ordinary(text), self.pieces.encode(text[1:])), text.encode()
+        if all(b"".join(map(spelled.__getitem__, ids)) == data for spelled, ids in zip(self.spelled, pair, strict=True)):
+            ids = [np.array(own, np.int64) for own in pair]
+            ends = np.cumsum([len(word.encode()) for word in words])
+            yield *ids, *(np.diff(np.searchsorted(np.cumsum(size[own]), ends, side="right"), prepend=0) for size, own in zip(self.sizes, ids, strict=True))
+        elif len(words) == 1:
+            yield np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        else:
+            half = len(words) // 2
+            yield from self.tokens(words[:half])
+            yield from self.tokens(words[half:])
+
+    def align(self, keys: list[str], copies: np.ndarray, texts: list[str]) -> pa.RecordBatch:
         """One row that holds the measures of many texts, their distinct pairs, and which text has which pair how often."""
+        index: dict[str, int] = {}
+        words = [np.array([index.setdefault(word, len(index)) for word in WORD.findall(f" {text}")]) for text in texts]
+        word, text_of = np.concatenate(words), np.repeat(np.arange(len(texts)), list(map(len, words)))
+        # What ends in spaces would join with the spaces of the next word, so it is read alone.
+        open_end = np.array([own[-1].isspace() for own in index])
+        order = np.argsort(open_end, kind="stable")
+        word, names = np.argsort(order)[word], list(index)
+        blocks = [*batched((names[i] for i in order[: (~open_end).sum()]), BLOCK), *((names[i],) for i in order[(~open_end).sum() :])]
+        *ids, size_a, size_b = map(np.concatenate, zip(*chain.from_iterable(map(self.tokens, blocks)), strict=True))
+        rows = [np.concatenate([[0], np.cumsum(size)]) for size in (size_a, size_b)]
+        broken = np.unique(text_of[size_a[word] == 0])
+        kept = ~np.isin(text_of, broken)
+        word, text_of = word[kept], text_of[kept]
+        text_rows = np.searchsorted(text_of, np.arange(len(texts) + 1))
+
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids, strict=True)]
         cuts = np.intersect1d(*ends, assume_unique=True)
         group_a, group_b = (np.searchsorted(cuts, end) for end in ends)
-        text_of = np.zeros(len(cuts), np.int64)
-        text_of[group_a] = owners(rows[0])
         n_a, n_b = (np.bincount(group, minlength=len(cuts)) for group in (group_a, group_b))
-        group_rows = np.searchsorted(text_of, np.arange(len(keys) + 1))
+        word_of = np.zeros(len(cuts), np.int64)
+        word_of[group_a] = owners(rows[0])
+        group_rows = np.searchsorted(word_of, np.arange(len(index) + 1))
 
         last_a, last_b = (np.append(group[1:] != group[:-1], True)[: len(group)] for group in (group_a, group_b))
         count = len(self.named) // 3
@@ -115,15 +146,21 @@ class Aligner:
         marks[np.arange(len(group_a)) + (np.cumsum(n_b) - n_b)[group_a]] = ids[0] + last_a * count
         marks[np.arange(len(group_b)) + np.cumsum(n_a)[group_b]] = ids[1] + last_b * 2 * count
         named, edges = list(map(self.named.__getitem__, marks.tolist())), (rows[0] + rows[1]).tolist()
-        digests = [hashlib.sha256("".join(named[a:b])[:-1].encode()).hexdigest() if b > a else "" for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        shown = ["".join(named[a:b]) for a, b in pairwise(edges)]
+        digests = [hashlib.sha256("".join(map(shown.__getitem__, word[a:b].tolist()))[:-1].encode()).hexdigest() if b > a else "" for a, b in pairwise(text_rows.tolist())]
 
         group, pair, times = _cross(group_a, ids[0], group_b, ids[1], len(cuts))
         pairs, place = np.unique(pair, return_inverse=True)
-        held, which = np.unique(text_of[group] * len(pairs) + place, return_inverse=True)
-        row, place = np.divmod(held, max(1, len(pairs)))
-        columns = [np.diff(rows[0]), np.diff(rows[1]), np.diff(group_rows), row_sums(n_a * n_b, group_rows), digests,
-                   pairs, np.bincount(place, copies[row], len(pairs)).astype(np.int64), np.searchsorted(row, np.arange(len(keys) + 1)),
-                   place.astype(np.int32), np.bincount(which, times, len(held)).astype(np.int32)]
+        pair_rows = np.searchsorted(word_of[group], np.arange(len(index) + 1))
+        used, often = np.unique(text_of * len(index) + word, return_counts=True)
+        text_of, own = np.divmod(used, max(1, len(index)))
+        size = np.diff(pair_rows)[own]
+        at = _ranges(pair_rows[own], size)
+        held, which = np.unique(np.repeat(text_of, size) * len(pairs) + place[at], return_inverse=True)
+        row, held_place = np.divmod(held, max(1, len(pairs)))
+        measures = [np.diff(rows[0]), np.diff(rows[1]), np.diff(group_rows), row_sums(n_a * n_b, group_rows)]
+        columns = [*(row_sums(measure[word], text_rows) for measure in measures), digests, pairs, np.bincount(held_place, copies[row], len(pairs)).astype(np.int64),
+                   np.searchsorted(row, np.arange(len(texts) + 1)), held_place.astype(np.int32), np.bincount(which, times[at] * np.repeat(often, size), len(held)).astype(np.int32)]
         names = ["n_a", "n_b", "n_groups", "n_links", "digests", "pairs", "documents", "ends", "places", "times"]
         return pa.RecordBatch.from_arrays(
             [pa.array([keys[0]]), pa.array([keys]), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)],
@@ -132,11 +169,7 @@ class Aligner:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         self.load()
         for batch in slices(batches, "text", SLICE):
-            keys, copies = batch.column("text_key").to_pylist(), np.asarray(batch.column("copies"))
-            parts = [self.tokens(some.column("text").to_pylist()) for some in slices(iter([batch]), "text")]
-            ids = [np.concatenate([part[0][k] for part in parts]) for k in (0, 1)]
-            rows = [np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[1][k]) for part in parts]))]) for k in (0, 1)]
-            yield self.align(keys, copies, ids, rows)
+            yield self.align(batch.column("text_key").to_pylist(), np.asarray(batch.column("copies")), batch.column("text").to_pylist())
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
