@@ -23,14 +23,20 @@ from pyspark.sql import functions as F
 from lottomart.llm.text import mix, slices
 from lottomart.sources.workspace import materialize
 
-LETTERS = re.compile("[a-zÀ-ÿ]+")
 #: Words counted in one task before their sums are passed on.
 HELD_WORDS = 200_000
 #: Words of this many letters or more are compared by splits, not level by level.
 LONG = 32
 
 
+def runs(least_length: int) -> re.Pattern[str]:
+    """Maximal runs of so many Latin letters or more, in texts with A-Z in lower case."""
+    return re.compile(f"[a-zÀ-ÿ]{{{least_length},}}")
+
+
 def _count(least_length: int):
+    find = runs(least_length).findall
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
@@ -39,7 +45,7 @@ def _count(least_length: int):
 
         for batch in slices(batches, "text"):
             for text in batch.column("text").to_pylist():
-                counts.update(word for word in LETTERS.findall((text or "").encode().lower().decode()) if len(word) >= least_length)
+                counts.update(find((text or "").encode().lower().decode()))
             if len(counts) > HELD_WORDS:
                 yield held()
                 counts.clear()
@@ -58,30 +64,42 @@ def _node(backwards: Column | str, prefix: Column) -> Column:
     return F.xxhash64(backwards, prefix)
 
 
+def _letter(place: str) -> Column:
+    """The letter after so many letters of the string being read, or an empty string behind its end."""
+    return F.expr(f"substring(read, {place} + 1, 1)")
+
+
+def _mark(letter: Column) -> Column:
+    """One of 64 bits for a letter; some letters share one."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
+
+
 def _near_short(words: DataFrame) -> DataFrame:
     """(word, near) for words one edit apart, from the shorter word or in both directions."""
     read = materialize(words.select("word", F.lit(False).alias("backwards"), F.col("word").alias("read"))
                        .union(words.select("word", F.lit(True), F.reverse("word"))).withColumn("size", F.length("read")))
-    depths = read.select("*", F.explode(F.sequence(F.lit(0), "size")).alias("depth")).withColumn("prefix", F.expr("left(read, depth)"))
-    letter = F.expr("substring(read, depth + 1, 1)")
-    # A word's end is an edge without a letter that names the word.
-    edges = materialize(depths.where(F.col("depth") >= F.expr("size div 2 - 1"))
-                        .select("depth", _node("backwards", F.col("prefix")).alias("node"), letter.alias("letter"),
-                                _node("backwards", F.concat("prefix", letter)).alias("child"), F.when(letter == "", F.col("word")).alias("end")).distinct())
+    depths = (read.select("*", F.explode(F.expr("sequence(greatest(0, int(size div 2) - 1), size)")).alias("depth"))
+              .withColumns({"node": _node("backwards", F.expr("left(read, depth)")), "letter": _letter("depth"), "child": _node("backwards", F.expr("left(read, depth + 1)"))}))
+    # A word's end is an edge without a letter that names the word. ``ahead`` marks the letters that can follow an edge.
+    edges = materialize(depths.groupBy("depth", "node", "letter", "child")
+                        .agg(F.bit_or(_mark(_letter("depth + 1"))).alias("ahead"), F.max(F.when(F.col("letter") == "", F.col("word"))).alias("end")))
     least, most = read.agg(F.min("size"), F.max("size")).first()
     begin = (read.withColumn("position", F.expr("int(size div 2)"))
              .select("word", "read", "position", _node("backwards", F.expr("left(read, position)")).alias("node"), F.lit(0).alias("edits")))
     frontier, found = begin.limit(0), [words.select("word", F.col("word").alias("near")).limit(0)]
     for depth in range(least // 2, most + 2) if most else ():
         frontier = frontier.union(begin.where(F.col("position") == depth))
-        step = frontier.join(edges.where(F.col("depth") == depth).drop("depth"), "node")
-        own = F.expr("substring(read, position + 1, 1)")
-        state = lambda ahead, edits: F.struct((F.col("position") + ahead).alias("position"), F.lit(edits).alias("edits") if isinstance(edits, int) else edits.alias("edits"))
-        moves = (F.when(F.col("letter") == own, F.array(state(1, F.col("edits"))))
-                 .when((F.col("edits") == 1) | (F.col("letter") == ""), F.array().cast("array<struct<position:int,edits:int>>"))
-                 .when(own == "", F.array(state(0, 1)))
-                 .otherwise(F.array(state(1, 1), state(0, 1))))  # another letter instead of the word's own, or before it
-        step = materialize(step.withColumn("move", F.explode(moves)).select("word", "read", "move.position", F.col("child").alias("node"), "move.edits", "end"))
+        own, after = _letter("position"), _letter("position + 1")
+        waiting = frontier.withColumns({"own": own, "own_mark": _mark(own), "after_mark": _mark(after)})
+        step = waiting.join(edges.where(F.col("depth") == depth).drop("depth"), (waiting["node"] == edges["node"]) & ((F.col("letter") == F.col("own")) | (F.col("edits") == 0))).drop("node")
+        state = lambda letters, edits: F.struct((F.col("position") + letters).alias("position"), edits.alias("edits"))
+        same, own_follows, after_follows = F.col("letter") == F.col("own"), F.expr("ahead & own_mark") != 0, F.expr("ahead & after_mark") != 0
+        moves = F.array(F.when(same & after_follows, state(1, F.col("edits"))),
+                        F.when(~same & (F.col("own") != "") & after_follows, state(1, F.lit(1))),  # another letter instead of the word's own
+                        F.when(~same & own_follows, state(0, F.lit(1))))  # another letter before it
+        useful = after_follows | ~same & own_follows
+        step = materialize(step.where((same | (F.col("letter") != "")) & useful).withColumn("move", F.explode(F.array_compact(moves)))
+                           .select("word", "read", "move.position", F.col("child").alias("node"), "move.edits", "end"))
         found.append(step.where("end is not null and edits = 1").select("word", F.col("end").alias("near")))
         frontier = step.where("end is null").drop("end")
     return reduce(DataFrame.union, found)

@@ -1,9 +1,10 @@
 """Spelling variants against a comparison of all pairs of words."""
 
 import random
+import re
 from collections import Counter
 
-from lottomart.llm.spellings import LETTERS, near_words, spelling_variants
+from lottomart.llm.spellings import near_words, spelling_variants
 
 
 def near(a, b):
@@ -41,7 +42,7 @@ def test_variants(spark):
 
 
 def test_documents(docs, texts, odd, empty):
-    counts = Counter(word for text in texts.values() for word in LETTERS.findall(text or ""))
+    counts = Counter(word for text in texts.values() for word in re.findall("[a-zà-ÿ]+", text or ""))
     words = {w: n for w, n in counts.items() if len(w) >= 6 and n >= 5}
     got = {r.word: (r.n, r.n_near) for r in spelling_variants(docs).collect()}
     assert got == {w: (n, sum(near(w, v) for v in words)) for w, n in words.items()}
