@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lottomart.llm.text import BYTE_CODES, IS_LETTER, LOWER, mix, owners, slices, span_hashes, text_buffer, words
+from lottomart.sources.workspace import materialize
 
 PART = 5
 #: Occurrences of a word part per word of the text; each share that is reached makes a term of its own.
 SHARES = (1 / 256, 1 / 128, 1 / 64, 1 / 32)
 MARKS = mix(np.arange(1, len(SHARES) + 1, dtype=np.uint64))
+BANDS, BAND_ROWS = 4, 5
 
 
 def _word_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,66 +73,51 @@ def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray
     return row[order], term[order], count[order]
 
 
-def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and count of all distinct terms, a slice of the rows at a time."""
-    parts, done = [], 0
-    for batch in slices(iter([pa.record_batch([texts], ["text"])]), "text"):
-        row, term, count = _terms(batch.column("text"))
-        parts.append((row + done, term, count))
-        done += batch.num_rows
-    if not parts:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
-    row, term, count = (np.concatenate(x) for x in zip(*parts, strict=True))
-    return row, term, count
-
-
-def _first_of_copies(term: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
-    """False for rows whose terms nearly equal those of an earlier row; copies would make chance terms look telling."""
-    first = np.ones(n, bool)
-    if len(term):
-        edges = np.flatnonzero(np.diff(row, prepend=-1))
-        for band in range(4):
-            keys = np.stack([np.minimum.reduceat(mix(term ^ np.uint64(5 * band + j)), edges) for j in range(5)], 1)
-            new = np.zeros(len(edges), bool)
-            new[np.unique(keys, axis=0, return_index=True)[1]] = True
-            first[row[edges[~new]]] = False
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct terms of labelled texts with their counts, and keys that texts with nearly equal terms share."""
+    for batch in slices(batches, "text"):
+        row, term, counts = _terms(batch.column("text"))
+        edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
+        full = np.flatnonzero(np.diff(edges))
+        bands = np.zeros((batch.num_rows, BANDS), np.uint64)
+        for j in range(BANDS * BAND_ROWS):
+            if len(full):
+                bands[full, j // BAND_ROWS] = mix(bands[full, j // BAND_ROWS] + np.minimum.reduceat(mix(term ^ np.uint64(j)), edges[full]))
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in (term.view(np.int64), counts)]
+        bands = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), bands, *lists], ["doc_id", "toxic", "bands", "terms", "counts"])
+
+
+def _first_of_copies(rows: pa.Table) -> np.ndarray:
+    """False for rows that share a band with an earlier row; copies would make chance terms look telling."""
+    first = np.ones(len(rows), bool)
+    if len(rows):
+        bands = np.stack(rows["bands"].to_numpy())
+        full = np.asarray(rows["full"].cast(pa.int8())).astype(bool)
+        for band in bands.T:
+            new = np.zeros(len(rows), bool)
+            new[np.unique(band, return_index=True)[1]] = True
+            first &= new | ~full
     return first
 
 
 class ExampleIndex:
-    """Block-max inverted index of labelled example texts."""
-
-    def __init__(self, ids: np.ndarray, texts: pa.Array, labels: np.ndarray, *, neighbours: int = 15, block: int = 64,
-                 odds: float = 3.0, least: int = 5, most_terms: int = 1024):
-        row, term, counts = _term_counts(texts)
-        first = _first_of_copies(term, row, len(labels))
-        ids, labels, kept = ids[first], labels[first], first[row]
-        row, term, counts = (np.cumsum(first) - 1)[row[kept]], term[kept], counts[kept]
-        known, which = np.unique(term, return_inverse=True)
-        frequency = np.bincount(which, minlength=len(known))
-        toxic = np.bincount(which, labels[row] == 1, minlength=len(known))
-        total = np.bincount(labels, minlength=2)
-        ratio = (toxic + 0.5) / (total[1] + 1) * (total[0] + 1) / (frequency - toxic + 0.5)
-        # A telling term occurs in several different examples of one label, so the words of a few long texts don't count.
-        # Chi-square of term against label; by chance, one term in all would reach about twice the log of their number.
-        expected = frequency * total[1] / max(1, total.sum())
-        surprise = (toxic - expected) ** 2 / np.maximum(1e-9, expected * total[0] / max(1, total.sum()))
-        common = np.maximum(toxic, frequency - toxic) >= least
-        chosen = np.flatnonzero(common & (np.abs(np.log(ratio)) >= np.log(odds)) & (surprise >= 2 * np.log(len(known) + 1)))
-        chosen = np.sort(chosen[np.argsort(-surprise[chosen], kind="stable")[:most_terms]])
-        self.terms, self.rarity = known[chosen], np.log1p(len(labels) / frequency[chosen])
-        weights = np.zeros((len(labels), len(chosen)), np.float32)
-        place = np.searchsorted(chosen, which)
-        used = np.isin(which, chosen)
-        weights[row[used], place[used]] = (1 + np.log(counts[used])) * self.rarity[place[used]]
+    """Block-max inverted index of labelled example texts: row, term and count of their telling terms."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, terms: np.ndarray, frequency: np.ndarray,
+                 row: np.ndarray, term: np.ndarray, counts: np.ndarray, *, neighbours: int = 15, block: int = 64):
+        self.terms, self.rarity = terms, np.log1p(len(labels) / np.maximum(1, frequency))
+        weights = np.zeros((len(labels), len(terms)), np.float32)
+        place = np.searchsorted(terms, term)
+        weights[row, place] = (1 + np.log(counts)) * self.rarity[place]
         norms = np.linalg.norm(weights, axis=1)
         none = norms == 0
         self.prior = float((labels.mean() + labels[none].sum()) / (1 + none.sum())) if len(labels) else 0.0
         weights = weights[~none] / norms[~none, None]
-        order = np.lexsort((ids[~none], weights.argmax(1))) if len(weights) and len(chosen) else np.empty(0, np.int64)
+        order = np.lexsort((ids[~none], weights.argmax(1))) if len(weights) and len(terms) else np.empty(0, np.int64)
         self.ids, self.labels, weights = ids[~none][order], labels[~none][order], weights[order]
         self.blocks = [weights[at : at + block] for at in range(0, len(order), block)]
-        self.bounds = np.array([b.max(0) for b in self.blocks]) if self.blocks else np.zeros((0, len(chosen)), np.float32)
+        self.bounds = np.array([b.max(0) for b in self.blocks]) if self.blocks else np.zeros((0, len(terms)), np.float32)
         self.neighbours, self.block, self.seen = neighbours, block, {}
 
     def nearest(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,17 +161,51 @@ class ExampleIndex:
                                              [*batch.schema.names[1:], "score", "nearest"])
 
 
+def example_index(labelled: DataFrame, *, examples: int = 8192, odds: float = 3.0, least: int = 5, most_terms: int = 1024) -> ExampleIndex:
+    """Index at most ``examples`` rows of labelled(doc_id, text, toxic), half from each label, chosen by a hash of their id.
+
+    Texts stay on the executors. A telling term occurs in ``least`` different
+    examples of one label, ``odds`` times as often as in the other, and more
+    one-sidedly than chance allows among so many terms; the ``most_terms``
+    clearest ones reach the driver with their counts in each example.
+    """
+    half = [labelled.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples // 2) for y in (0, 1)]
+    described = materialize(half[0].union(half[1]).select(F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long").alias("toxic"))
+                            .mapInArrow(_describe, "doc_id long, toxic long, bands array<long>, terms array<long>, counts array<long>")
+                            .withColumn("row", F.monotonically_increasing_id()))
+    rows = described.select("row", "doc_id", "toxic", "bands", (F.size("terms") > 0).alias("full")).orderBy("toxic", F.xxhash64("doc_id"), "doc_id", "row").toArrow()
+    rows = rows.filter(pa.array(_first_of_copies(rows), pa.bool_()))
+    labels = np.asarray(rows["toxic"]).astype(np.int64)
+    kept = described.join(F.broadcast(described.sparkSession.createDataFrame([(r,) for r in rows["row"].to_pylist()], "row long")), "row")
+    clean, toxic = np.bincount(labels, minlength=2).tolist()
+    by_term = materialize(kept.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")))
+    share = toxic / max(1, clean + toxic)
+    ratio = (F.col("n_toxic") + 0.5) / (toxic + 1) * (clean + 1) / (F.col("n") - F.col("n_toxic") + 0.5)
+    surprise = F.pow(F.col("n_toxic") - F.col("n") * share, 2) / F.greatest(F.lit(1e-9), F.col("n") * share * (1 - share))  # chi-square of term against label
+    telling = (F.greatest("n_toxic", F.col("n") - F.col("n_toxic")) >= least) & (F.abs(F.log(ratio)) >= float(np.log(odds)))
+    # By chance, one term in all would reach about twice the log of their number.
+    chosen = by_term.where(telling & (surprise >= 2 * float(np.log(by_term.count() + 1)))).orderBy(surprise.desc(), "term").limit(most_terms).select("term", "n").toArrow()
+    terms = np.asarray(chosen["term"]).astype(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    known = described.sparkSession.createDataFrame([(t,) for t in chosen["term"].to_pylist()], "term long")
+    uses = (kept.select("row", F.explode(F.arrays_zip("terms", "counts")).alias("x")).select("row", F.col("x.terms").alias("term"), F.col("x.counts").alias("n"))
+            .join(F.broadcast(known), "term").toArrow())
+    number = np.asarray(rows["row"]).astype(np.int64)
+    by_number = np.argsort(number)
+    row = by_number[np.searchsorted(number[by_number], np.asarray(uses["row"]).astype(np.int64))] if len(uses) else np.empty(0, np.int64)
+    return ExampleIndex(np.asarray(rows["doc_id"]), labels, terms[order], np.asarray(chosen["n"]).astype(np.int64)[order],
+                        row, np.asarray(uses["term"]).astype(np.int64).view(np.uint64), np.asarray(uses["n"]).astype(np.int64))
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, *, examples: int = 8192, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep``, score (0 to 1) and nearest example ids for every row of documents(doc_id, text).
 
-    ``labelled`` holds doc_id, text and toxic (0 or 1). At most ``examples``
-    of its rows, half from each label, chosen by a hash of their id, make up
-    the index. A text without any telling term, an empty or a null one, gets
-    the toxic share of such examples. Without labels every score is 0.
+    ``labelled`` holds doc_id, text and toxic (0 or 1); see example_index for
+    the bounded part of it that is used. A text without any telling term, an
+    empty or a null one, gets the toxic share of such examples. Without labels
+    every score is 0.
     """
-    half = [labelled.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples // 2) for y in (0, 1)]
-    sample = half[0].union(half[1]).select("doc_id", "text", "toxic").toArrow()
-    index = ExampleIndex(np.asarray(sample["doc_id"].fill_null(-1)), sample["text"].fill_null("").combine_chunks(), np.asarray(sample["toxic"]).astype(np.int64))
+    index = example_index(labelled, examples=examples)
     kept = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)]  # other columns may have any name
     scored = docs.select("text", *kept)
     schema = T.StructType([*scored.schema.fields[1:], T.StructField("score", T.DoubleType()), T.StructField("nearest", T.ArrayType(T.LongType()))])
