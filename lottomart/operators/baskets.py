@@ -40,7 +40,7 @@ def frequent_itemsets(b: DataFrame, min_support: float) -> DataFrame:
 
 def pair_rules(b: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Rules A -> B between single items with support, confidence and lift."""
-    rules = _model(b, min_support, min_confidence).associationRules
+    rules = _model(materialize(b), min_support, min_confidence).associationRules
     return (rules.where(F.size("antecedent") == 1)
             .select(F.col("antecedent")[0].alias("antecedent"), F.col("consequent")[0].alias("consequent"),
                     "support", "confidence", "lift"))

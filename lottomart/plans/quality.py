@@ -78,17 +78,17 @@ def quarantine(sales: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def quality_summary(sales: DataFrame) -> DataFrame:
-    """Failures per check and raw fiscal year, plus exact repeats (rows minus distinct rows)."""
+    """Failures per check and raw fiscal year, plus exact repeats (rows minus distinct rows).
+
+    Equal rows are counted first, and each is checked once.
+    """
     checks = row_checks()
     names = sorted(checks)
-    per_year = sales.groupBy("fiscal_year").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(checks[n]).alias(n) for n in names])
-    distinct = (sales.distinct().groupBy(F.col("fiscal_year").alias("_fy"))
-                .agg(F.count(F.lit(1)).alias("_distinct")))
-    joined = (per_year.join(distinct, per_year["fiscal_year"].eqNullSafe(distinct["_fy"]), "left")
-              .withColumn("exact_repeat", F.col("total_rows") - F.col("_distinct")))
-    long = joined.unpivot(["fiscal_year", "total_rows"], names + ["exact_repeat"], "check_name", "failed_rows")
+    counted = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_year = counted.groupBy("fiscal_year").agg(
+        F.sum("_copies").alias("total_rows"), (F.sum("_copies") - F.count(F.lit(1))).alias("exact_repeat"),
+        *[F.sum(F.when(checks[n], F.col("_copies")).otherwise(0)).alias(n) for n in names])
+    long = per_year.unpivot(["fiscal_year", "total_rows"], names + ["exact_repeat"], "check_name", "failed_rows")
     return long.select("fiscal_year", "check_name", F.col("failed_rows").cast("bigint").alias("failed_rows"),
                        "total_rows", ratio("failed_rows", "total_rows").alias("share"))
 

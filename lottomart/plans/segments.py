@@ -110,8 +110,8 @@ def retailer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_stores(features: DataFrame, k: int = 4, columns=CLUSTER_FEATURES) -> DataFrame:
     """k-means on standardised features; clusters numbered 1..k by mean total sales."""
-    rows = features.select(LICENCE, *[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    # One row per store; checkpointed because every k-means start re-reads it.
+    # One row per store; checkpointed because the statistics and every k-means start re-read it.
+    rows = materialize(features.select(LICENCE, *[F.col(c).cast("double").alias(c) for c in columns]).dropna())
     z = materialize(standardize(rows, LICENCE, list(columns)))
     labels = kmeans_assign(z, LICENCE, list(columns), k=k)
     order = (labels.join(rows.select(LICENCE, "total_net_sales"), LICENCE)

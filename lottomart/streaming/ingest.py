@@ -1,13 +1,10 @@
 """Continuous ingestion of extract rows into the curated table.
 
-Rows are curated as in the batch job except for the name repair (which
-needs the whole history). Exact repeats are removed with streaming
-deduplication on a digest of all columns. Extracts may arrive in any order
-and split over any files, so no watermark limits it: the state keeps one
-digest for each distinct row, and large feeds should use the RocksDB state
-store, which holds it on disk. The
-file sink and the checkpoint give exactly-once output: a restarted query
-resumes from its last committed batch without losing or repeating rows.
+Rows are curated as in the batch job except for the name repair (which needs
+the whole history). Extracts may arrive in any order and split over any files. A
+row that repeats an earlier one has the same load time, so each batch is compared
+with the stored rows of its own load times only; no state is kept in memory, and
+a batch that is run again after a failure adds only what is missing.
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lottomart.functions import parsing as P
 from lottomart.operators.joins import broadcast_if_bounded
 from lottomart.plans.curate import CURATED_COLUMNS, OWNER_NAME, STORE_NAME, ZIP, clean_population, type_and_derive
+from lottomart.sources.files import read_if_stored
 from lottomart.sources.schemas import TICKET_SALES
 
 STREAM_COLUMNS = [c for c in CURATED_COLUMNS if c not in (STORE_NAME, OWNER_NAME)] + [STORE_NAME, OWNER_NAME]
@@ -32,33 +30,47 @@ def read_extract_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def drop_repeats(rows: DataFrame) -> DataFrame:
-    """Rows without exact repeats, however far apart they arrive."""
-    digest = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
-    return rows.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
+def with_digest(rows: DataFrame) -> DataFrame:
+    """Rows without exact repeats, with ``row_digest``: equal for rows equal in all columns."""
+    exact_times = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return rows.withColumn("row_digest", F.sha2(F.to_json(F.struct("*"), exact_times), 256)).dropDuplicates(["row_digest"])
+
+
+def unseen(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of a batch (see with_digest) whose digest is not among the stored rows(row_digest, loaded_at)."""
+    if stored is None:
+        return rows
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is None:
+        return rows
+    near = stored.where(F.col("loaded_at").isNull() | F.col("loaded_at").between(F.lit(first), F.lit(last))).select("row_digest")
+    return rows.join(near, "row_digest", "left_anti")
 
 
 def curate_rows(rows: DataFrame, population: DataFrame) -> DataFrame:
-    """Streaming curation: sentinel ZIP, exact-repeat removal, population, types and derived columns.
+    """Curation of distinct rows: population, types and derived columns.
 
     The population dimension is deduplicated on its normalised key and value,
     so joining it after the repeat removal gives the same rows as the batch
     job's join-then-deduplicate.
     """
-    distinct_rows = drop_repeats(rows.withColumn(ZIP, P.normalize_key(ZIP)))
     dim = broadcast_if_bounded(clean_population(population).distinct())
-    joined = distinct_rows.join(dim, ZIP, "left")
-    return type_and_derive(joined).select(*STREAM_COLUMNS)
+    return type_and_derive(rows.join(dim, ZIP, "left"))
 
 
 def start_ingest(rows: DataFrame, population: DataFrame, out_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Append curated rows to Parquet partitioned by fiscal year, with a checkpoint."""
-    writer = (curate_rows(rows, population).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).partitionBy("fiscal_year").outputMode("append"))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        distinct_rows = with_digest(batch.withColumn(ZIP, P.normalize_key(ZIP))).persist()
+        new = unseen(distinct_rows, read_if_stored(batch.sparkSession, out_path))
+        curate_rows(new, population).select(*STREAM_COLUMNS, "row_digest").write.mode("append").partitionBy("fiscal_year").parquet(out_path)
+        distinct_rows.unpersist()
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(out_path)
+    return writer.start()
 
 
 def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:

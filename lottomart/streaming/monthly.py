@@ -3,10 +3,11 @@
 A row counts toward its month only if it arrived at most ``lateness_days``
 after the month ended (midnight UTC starting the next month); later rows go
 to a side table. A month is closed once a load later than its window has
-been seen; closed months can be published separately. The rule is decided per row, so results do not depend on
-batching. Running totals are keyed by region and month (a state that grows
-with the calendar, not with the data) and each batch rewrites the small
-result table; exact repeats are removed as in the ingestion job.
+been seen; closed months can be published separately. The rule is decided per
+row, so results do not depend on batching. Each batch stores the digests and the
+totals of its new rows under its own number, so running it again replaces them;
+the small result table adds up the totals of all batches. Exact repeats are
+found as in the ingestion job.
 """
 
 from __future__ import annotations
@@ -17,17 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lottomart.functions import parsing as P
 from lottomart.functions.regions import county_region
-from lottomart.streaming.ingest import drop_repeats
+from lottomart.sources.files import read_if_stored
+from lottomart.streaming.ingest import unseen, with_digest
 
 DAY = 86400
 
 
 def parsed_rows(rows: DataFrame, lateness_days: int = 60) -> DataFrame:
     """Distinct rows with region, month, parsed net amount, the month's close and whether they count."""
-    distinct_rows = drop_repeats(rows)
     month = P.month_start("calendar_year", "calendar_month")
     closes = F.unix_date(F.add_months(month, 1)).cast("bigint") * DAY + lateness_days * DAY
-    return distinct_rows.select(
+    return rows.select(
         "*", county_region("retailer_location_county").alias("region"), month.alias("month"),
         P.parse_amount("net_ticket_sales_amount").alias("net_amount"),
         closes.alias("closes_at"),
@@ -63,30 +64,31 @@ def closed_months(totals: DataFrame) -> DataFrame:
 def start_monthly_sales(rows: DataFrame, result_path: str, late_path: str, checkpoint: str,
                         lateness_days: int = 60, available_now: bool = True,
                         closed_path: str | None = None) -> list[StreamingQuery]:
-    """Start the running totals and the late-row side table; returns both queries.
+    """Start the running totals and the late-row side table; returns the queries.
 
     Each batch rewrites the running totals at ``result_path`` and, with
     ``closed_path``, the totals of the months already closed (they no longer
     change, so rewriting them is idempotent).
     """
-    parsed = parsed_rows(rows, lateness_days)
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        (batch.where(F.col("rows") > 0).select("region", "month", "net_sales", "rows")
-         .write.mode("overwrite").parquet(result_path))
+        spark, own = batch.sparkSession, f"batch={batch_id}"
+        stored = read_if_stored(spark, f"{checkpoint}/rows")
+        new = unseen(with_digest(batch), None if stored is None else stored.where(F.col("batch") < batch_id)).persist()
+        new.select("row_digest", "loaded_at").write.mode("overwrite").parquet(f"{checkpoint}/rows/{own}")
+        parsed = parsed_rows(new.drop("row_digest"), lateness_days)
+        parsed.where(~F.col("counted")).drop("counted", "closes_at").write.mode("overwrite").parquet(f"{late_path}/{own}")
+        _running_totals(parsed).write.mode("overwrite").parquet(f"{checkpoint}/totals/{own}")
+        new.unpersist()
+        totals = (spark.read.parquet(f"{checkpoint}/totals").groupBy("region", "month")
+                  .agg(F.sum("net_sales").cast("decimal(30,2)").alias("net_sales"), F.sum("rows").alias("rows"), F.max("closes_at").alias("closes_at"), F.max("_seen").alias("_seen")))
+        totals.where(F.col("rows") > 0).select("region", "month", "net_sales", "rows").write.mode("overwrite").parquet(result_path)
         if closed_path:
-            closed_months(batch).write.mode("overwrite").parquet(closed_path)
-        batch.unpersist()
+            closed_months(totals).write.mode("overwrite").parquet(closed_path)
 
-    totals = (_running_totals(parsed).writeStream.outputMode("complete")
-              .option("checkpointLocation", f"{checkpoint}/totals").foreachBatch(publish))
-    late = (parsed.where(~F.col("counted")).drop("counted", "closes_at").writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint}/late").outputMode("append"))
+    writer = rows.writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(publish)
     if available_now:
-        totals = totals.trigger(availableNow=True)
-        late = late.trigger(availableNow=True)
-    return [totals.start(), late.start(late_path)]
+        writer = writer.trigger(availableNow=True)
+    return [writer.start()]
 
 
 def read_monthly_sales(spark: SparkSession, result_path: str) -> DataFrame:

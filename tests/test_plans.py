@@ -51,7 +51,8 @@ def test_no_cartesian_products(spark, sf_small):
 @pytest.mark.parametrize("name", [
     "trends.yoy_growth", "trends.month_over_month_growth", "forecast.forecast_sales_by_region", "forecast.forecast_backtest",
     "segments.retailer_scorecard", "segments.segment_by_volume", "rankings.consistent_top_parents", "lifecycle.cohort_retention",
-    "lifecycle.retailer_lifecycle", "lifecycle.new_and_lapsed_retailers_by_month", "demand.forecast_scratch_demand"])
+    "lifecycle.retailer_lifecycle", "lifecycle.new_and_lapsed_retailers_by_month", "demand.forecast_scratch_demand", "baskets.basket_rules",
+    "segments.cluster_retailers", "quality.data_quality_summary", "rankings.sales_concentration"])
 def test_sales_are_scanned_once(spark, sf_small, monkeypatch, name):
     """Counts scans in the result's plan and in those of all checkpoints made on the way."""
     frame = type(spark.range(1))

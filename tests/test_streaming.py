@@ -68,3 +68,22 @@ def test_monthly_totals_match_batch(spark, sf_small):
     want = expected.join(closing, ["region", "month"]).where(F.col("c") < latest).drop("c")
     assert 0 < closed.count() <= got.count()
     assert closed.exceptAll(want).count() == 0 and want.exceptAll(closed).count() == 0
+
+
+def test_rows_a_microsecond_apart_both_stay(spark, sf_small, tmp_path):
+    """Made-up loads of one row: a repeat in a later file, and one received a microsecond later."""
+    row = tables.ticket_sales(spark, sf_small).limit(1)
+    loads = [row, row, row.withColumn("loaded_at", F.timestamp_micros(F.unix_micros("loaded_at") + 1))]
+    for i, load in enumerate(loads):
+        load.write.mode("append").parquet(str(tmp_path / "inbox"))
+        paths = [str(tmp_path / name) for name in ("out", "checkpoint")]
+        ingest.start_ingest(ingest.read_extract_stream(spark, str(tmp_path / "inbox"), 1), tables.zip_population(spark, sf_small), *paths).awaitTermination()
+        assert ingest.read_ingested(spark, paths[0]).select("loaded_at").distinct().count() == (1 if i < 2 else 2)
+    assert spark.read.parquet(str(tmp_path / "out")).select("row_digest").distinct().count() == 2
+
+
+def test_a_batch_run_again_adds_nothing(spark, sf_small):
+    rows = ingest.with_digest(tables.ticket_sales(spark, sf_small))
+    assert rows.count() == tables.ticket_sales(spark, sf_small).distinct().count()
+    assert ingest.unseen(rows, rows.select("row_digest", "loaded_at")).count() == 0
+    assert ingest.unseen(rows, rows.limit(100).select("row_digest", "loaded_at")).count() == rows.count() - 100
