@@ -47,3 +47,24 @@ def test_quarantine_can_be_rerun(spark, sf_small, tmp_path):
     once = spark.read.parquet(path).count()
     quality.quarantine(sales, path)
     assert spark.read.parquet(path).count() == once > 0
+
+
+def test_a_failed_overwrite_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "sales")
+    files.write_partitioned(spark.createDataFrame([(1, 2020), (2, 2021)], "x int, fiscal_year int"), path)
+    broken = spark.createDataFrame([(1, 2022), (0, 2022)], "x int, fiscal_year int").withColumn("x", F.when(F.col("x") > 0, 1).otherwise(F.raise_error(F.lit("made to fail")).cast("int")))
+    with pytest.raises(Exception, match="made to fail"):
+        files.write_partitioned(broken, path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 2020), (2, 2021)]
+
+
+def test_a_table_stays_registered_while_it_moves(spark, tmp_path, monkeypatch):
+    """Also with a missing year and partition values that need quoting."""
+    rows = spark.createDataFrame([(1, None, "it's"), (2, 2021, "b c"), (3, 2022, "b c")], "x int, fiscal_year int, region string")
+    for name, data in (("a", rows), ("b", rows.where("x < 3").withColumn("x", F.col("x") + 10))):
+        files.write_partitioned(data, str(tmp_path / name), ["fiscal_year", "region"])
+    files.register_table(spark, "moving", str(tmp_path / "a"))
+    run = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, query, **more: [run(self, query, **more), self.table("moving")][0])
+    assert sorted(r.x for r in files.register_table(spark, "moving", str(tmp_path / "b")).collect()) == [11, 12]
+    assert spark.sql("SHOW PARTITIONS moving").count() == 2
