@@ -38,7 +38,7 @@ from lottomart.sources import tables
 from lottomart.sources.files import normalize_names, read_csv_extract, register_table, write_partitioned
 from lottomart.sources.schemas import CURATION_DROPPED, TICKET_SALES, ZIP_POPULATION
 from lottomart.plans.sql_base import CURATED_CTE, DEDUPED_SALES_CTE
-from lottomart.sources.workspace import scratch_folder, scratch_path
+from lottomart.sources.workspace import materialize, scratch_folder
 
 ZIP = "retailer_location_zip_code"
 LICENCE = "retailer_license_number"
@@ -207,8 +207,8 @@ def refresh_partitions(spark: SparkSession, extract: DataFrame, population: Data
 
 def curate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table computed from ``ticket_sales`` and ``zip_population``."""
-    return curate(tables.ticket_sales(spark, data_dir), tables.zip_population(spark, data_dir),
-                  stage_path=scratch_path(spark, "curate-stage"))
+    prepared = materialize(prepare(tables.ticket_sales(spark, data_dir), tables.zip_population(spark, data_dir)))
+    return repair_names(prepared).select(*CURATED_COLUMNS)
 
 
 def sales_by_region_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
