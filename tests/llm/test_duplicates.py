@@ -1,7 +1,9 @@
 """Repeated strings and passages and near-copies against brute force on small documents."""
 
 import hashlib
+import random
 import re
+from itertools import combinations
 
 import pyarrow as pa
 
@@ -77,6 +79,24 @@ def test_texts_that_lack_the_same_part_of_the_centre_meet_again():
     assert result.column("linked").to_pylist() == [False, False] and set(first) & set(second)
 
 
+def test_families_of_related_texts(spark):
+    """Made-up texts that each join 8 of the same 12 passages, so many are candidates and few are linked."""
+    rng = random.Random(7)
+    passages = [" ".join(rng.choices([f"w{i}" for i in range(3000)], k=rng.randint(15, 60))) for _ in range(12)]
+    texts = [" ".join(rng.sample(passages, 8)) for _ in range(500)]
+    sets = [{tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)} for text in texts]
+    root = list(range(len(texts)))
+    links = [(i, j) for i, j in combinations(root, 2) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    old = None
+    while old != root:
+        old = root.copy()
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(table, percent=85).collect()} == dict(enumerate(root))
+    assert 10 < len(links) < 5000
+
+
 def test_odd_and_empty_tables(odd, empty):
     for clean in (drop_repeated_bytes, drop_near_duplicates):
         assert clean(empty).collect() == []
