@@ -2,9 +2,10 @@
 
 Three fixed patterns are always reported. A fourth, any long token that mixes
 digits with upper and lower case, is reported only when its value belongs to
-few owners in the whole corpus: an example key from a manual turns up under
-many owners, a leaked one under its own. Everything runs as DataFrame
-expressions.
+one owner and few of its repositories in the whole corpus: an example key from
+a manual is copied widely, a leaked one stays where it was made. A document
+counts as a repository and its source as the owner. Everything runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -51,21 +52,23 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "source",
-                 owner_col: str = "source", most_owners: int = 1) -> DataFrame:
+def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str | None = None,
+                 owner_col: str = "source", most_repositories: int = 3, most_owners: int = 1) -> DataFrame:
     """One row per input row: its id, row key, counts and spans of credentials.
 
-    A null text counts as empty, a null repository or owner as one unnamed
-    repository or owner. Repeated rows get equal results. ``n_live`` counts
-    the distinct credential values of the row found in at most ``most_owners``
-    repositories and owners, ``n_copied`` the others. Spans are
+    Each id is a repository of its own unless ``repository_col`` names another
+    column. A null text counts as empty, a null repository or owner as one
+    unnamed repository or owner. Repeated rows get equal results. ``n_live``
+    counts the distinct credential values of the row found in at most
+    ``most_repositories`` repositories and ``most_owners`` owners, ``n_copied``
+    the others. Spans are
     (start, kind, end, value), offsets in code points, end exclusive.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     mixed = F.filter(_spans(text, 3, MIXED), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
     found = materialize(docs.select(
         F.col(id_col).alias("id"), row_key(F.col(id_col), text).alias("row_key"),
-        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
+        F.coalesce(F.col(repository_col or id_col).cast("string"), F.lit("")).alias("repository"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.concat(_spans(text, 0, ASSIGN, 2, 12), _spans(text, 1, ACCESS), _spans(text, 2, HEX), mixed).alias("spans")))
     values = (found.where(F.size("spans") > 0)
@@ -74,7 +77,7 @@ def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     counts = [values.groupBy("value_key", name).count().groupBy("value_key").agg(F.count("*").alias(f"n_{name}"))
               for name in ("repository", "owner")]
     live = (counts[0].join(counts[1], "value_key")
-            .select("value_key", (F.greatest("n_repository", "n_owner") <= most_owners).alias("live")))
+            .select("value_key", ((F.col("n_repository") <= most_repositories) & (F.col("n_owner") <= most_owners)).alias("live")))
     verdicts = (values.select("row_key", "value", "value_key").distinct().join(live, "value_key")
                 .groupBy("row_key").agg(F.collect_set(F.when(F.col("live"), F.col("value"))).alias("live_values"),
                                         F.count("*").alias("n_values")))
@@ -103,7 +106,7 @@ def redact_secrets(docs: DataFrame, *, mask: str = "[secret]") -> DataFrame:
     longest = F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans.value"))),
                            lambda a, b: F.length(b) - F.length(a))
     values = scan_secrets(docs).where(F.size("spans") > 0).groupBy("row_key").agg(longest.alias("values"))
-    clean = F.aggregate("values", F.col("d.text"), lambda text, value: F.replace(text, value, F.lit(mask)))
+    clean = F.aggregate("v.values", F.col("d.text"), lambda text, value: F.replace(text, value, F.lit(mask)))
     joined = docs.alias("d").join(values.alias("v"), row_key(F.col("d.doc_id"), F.col("d.text")) == F.col("v.row_key"), "left")
     changed = F.col("v.row_key").isNotNull()
     new = {"text": F.when(changed, clean).otherwise(F.col("d.text")),
