@@ -20,23 +20,38 @@ from pyspark.sql import functions as F
 from lottomart.sources.workspace import materialize
 
 SCALE = 64
-MOST = 2**28
+NARROW = 2**31 / SCALE  # smaller components fit an int once scaled
+MOST_SCORE = 2**63 - 1
 PIVOTS, RINGS = 64, 32
 BLOCK_VECTORS, BLOCK_QUERIES = 2048, 512
 FIRST_RINGS = 4
 
 
 def _matrix(vectors: pa.Array | list[bytes], size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors.to_pylist() if isinstance(vectors, pa.Array) else vectors), np.int32).reshape(-1, size)
+    """One row per vector, stored as ints or, where some component is too large, as doubles with whole values."""
+    vectors = vectors.to_pylist() if isinstance(vectors, pa.Array) else vectors
+    kind = np.float64 if vectors and len(vectors[0]) == 8 * size else np.int32
+    return np.frombuffer(b"".join(vectors), kind).reshape(-1, size)
 
 
-def _quantise(size: int):
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; those beyond a long become the nearest long."""
+    most = float(np.abs(vectors.astype(np.float64)).max()) * float(np.abs(queries.astype(np.float64)).max()) * queries.shape[1]
+    if most < 2**53:
+        return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
+    if most < 2**62:
+        return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    whole = [np.array([[int(x) for x in row] for row in rows.tolist()], object) for rows in (queries, vectors)]
+    return np.clip(whole[0] @ whole[1].T, -MOST_SCORE, MOST_SCORE).astype(np.int64)
+
+
+def _quantise(size: int, kind: type):
     def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = []
             for vector in batch.column("vector"):
-                whole = np.zeros(size, np.int32)
-                values = np.clip(np.floor(SCALE * np.asarray(vector.values, np.float64)), -MOST, MOST)
+                whole = np.zeros(size, kind)
+                values = np.floor(SCALE * np.asarray(vector.values, np.float64))
                 whole[: len(values)] = values
                 vectors.append(whole.tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(vectors, pa.binary())], ["id", "vector"])
@@ -73,7 +88,8 @@ class Directory:
         gap = np.maximum(0, np.maximum(away - self.rings["far"].to_numpy(), self.rings["near"].to_numpy() - away))
         squares = (queries.astype(np.float64) ** 2).sum(1)[:, None]
         norm = self.rings["norm"].to_numpy()
-        return np.minimum((squares + norm**2 - gap**2) / 2, np.sqrt(squares) * norm) * (1 + 1e-9) + 1e-3
+        rounding = 1e-7 * (squares + norm**2) + 1e-3  # distances of large vectors are inexact
+        return np.minimum((squares + norm**2 - gap**2) / 2, np.sqrt(squares) * norm) + rounding
 
     def visits(self, first: bool):
         """(ring, id, vector, floor) rows: the annuli each query must visit."""
@@ -101,8 +117,7 @@ def _best(size: int, k: int):
                 block, asked = batch.column("block")[i].values, batch.column("asked")[i].values
                 vectors, queries = _matrix(block.field("vector"), size), _matrix(asked.field("query"), size)
                 ids, query_ids = np.asarray(block.field("id")), np.asarray(asked.field("query_id"))
-                exact = np.float64 if float(np.abs(vectors).max()) * float(np.abs(queries).max()) * size < 2**53 else np.int64
-                scores = (queries.astype(exact) @ vectors.astype(exact).T).astype(np.int64)
+                scores = _products(queries, vectors)
                 usable = ids != query_ids[:, None]
                 least = np.where(usable, scores, -(2**63))
                 if len(ids) > k:
@@ -119,18 +134,20 @@ def _best(size: int, k: int):
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the k greatest inner products of each query(id) with all other vectors(id, vector).
 
-    Components count as floor(64 * x), limited to +-2**28 so that scores fit a
-    long. Vectors that are null, empty or hold a null or non-finite component
-    take no part; shorter ones are filled up with zeros. Ties go to the smaller
-    id. An id given to several rows is one query for each of them.
+    Components count as floor(64 * x) at any size; a score beyond a long becomes
+    the nearest long. Vectors that are null, empty or hold a null or non-finite
+    component take no part; shorter ones are filled up with zeros. Ties go to
+    the smaller id. Equal rows count once. The results of different vectors with
+    one id are ranked together, and they are no candidates of each other.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)
-    size, total = sound.agg(F.max(F.size("vector")), F.count("*")).first()
+    sound = sound.dropDuplicates(["id", "vector"])
+    size, total, largest = sound.agg(F.max(F.size("vector")), F.count("*"), F.max(F.array_max(F.transform("vector", F.abs)))).first()
     answer = "query_id long, vec_id long, score long"
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    whole = sound.mapInArrow(_quantise(size), "id long, vector binary")
+    whole = sound.mapInArrow(_quantise(size, np.int32 if largest < NARROW - 1 else np.float64), "id long, vector binary")
     n_pivots = int(np.clip(total**0.5 / 16, 1, PIVOTS))
     sample = whole.orderBy(F.xxhash64("id"), "id", "vector").limit(n_pivots).collect()
     pivots = _matrix([bytes(row["vector"]) for row in sample], size)
