@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from lottomart.llm.text import mix, slices
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNKNOWN_PENALTY = 10.0
+LONG_WORD = 256
 NORMAL, UNKNOWN, BYTE, UNIGRAM = 1, 2, 6, 1
 
 
@@ -60,6 +62,7 @@ class PieceEncoder:
             table = np.array([(a << 32 | b, i) for a, b, i in merges if a is not None and b is not None])
             table = table[np.argsort(table[:, 0])]
             self.keys, self.values = table[:, 0].copy(), table[:, 1].copy()
+            self.merges = dict(table.tolist())
         self.output = [b"" if p.type not in (NORMAL, BYTE) else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode()
                        for p in model.pieces]
 
@@ -105,6 +108,30 @@ class PieceEncoder:
                 near = np.flatnonzero((side >= 0) & (side < merged.shape[1]))
                 merged[near, side[near]] = self._find(symbols[near, side[near]] << 32 | symbols[near, side[near] + 1])
 
+    def _merge_long(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As ``_merge``, word by word: a heap gives the next pair, so time grows with the length and not its square."""
+        for row, symbols in enumerate(self._symbols(letters)):
+            n = len(symbols)
+            found = self._find(symbols[:-1] << 32 | symbols[1:])
+            at = np.flatnonzero(found >= 0)
+            ids, after, before = symbols.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+            heap = list(zip((-self.scores[found[at]]).tolist(), at.tolist(), symbols[at].tolist(), symbols[at + 1].tolist(), found[at].tolist(), strict=True))
+            heapify(heap)
+            while heap:
+                _, left, first, second, piece = heappop(heap)
+                right = after[left]
+                if ids[left] != first or right == n or ids[right] != second:
+                    continue  # one of the two has been merged since
+                ids[left], ids[right], after[left] = piece, -1, after[right]
+                if after[right] < n:
+                    before[after[right]] = left
+                for a, b in ((before[left], left), (left, after[left])):
+                    if a >= 0 and b < n:
+                        merged = self.merges.get(ids[a] << 32 | ids[b])
+                        if merged is not None:
+                            heappush(heap, (-self.scores[merged], a, ids[a], ids[b], merged))
+            yield np.array([row]), np.array([[i for i in ids if i >= 0]])
+
     def _viterbi(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(rows, ids) of equally long words by the best-scoring path."""
         n, length = letters.shape
@@ -136,7 +163,7 @@ class PieceEncoder:
         for length in np.unique(lengths):
             chosen = np.flatnonzero(lengths == length)
             letters = np.frombuffer("".join([words[i] for i in chosen.tolist()]).encode("utf-32-le"), np.uint32).reshape(-1, length).astype(np.int64)
-            for rows, ids in (self._viterbi if self.unigram else self._merge)(letters):
+            for rows, ids in (self._viterbi if self.unigram else self._merge if length < LONG_WORD else self._merge_long)(letters):
                 sizes[chosen[rows]] = ids.shape[1]
                 parts.append((chosen[rows], ids))
         offsets = np.concatenate([[0], np.cumsum(sizes)])
