@@ -24,7 +24,7 @@ from lottomart.sources.workspace import materialize
 
 STATES, OWN_CLASSES, SHAPES = 8, 1024, 256
 FREQUENT_WORDS = 1 << 16
-SAMPLE_TEXTS = 2_000
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2_000, 1 << 25
 SEGMENT = 64
 SLICE = 1 << 22
 BLOCK_ROWS = 2_000
@@ -133,11 +133,17 @@ class Model:
         return np.where(own >= 0, own, 1 + OWN_CLASSES + (keys & np.uint64(SHAPES - 1)).astype(np.int64)), rows + np.arange(len(rows)), place
 
     def statistics(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Expected starts, moves and emissions (one flat vector), over segments of at most SEGMENT tokens."""
+        """Expected starts, moves and emissions (one flat vector), over segments of at most SEGMENT tokens.
+
+        Only the first segment of a text tells how texts start; later ones begin with the usual mix of states.
+        """
         begin = np.concatenate([np.arange(a, b, SEGMENT) for a, b in zip(rows[:-1], rows[1:], strict=True)] or [np.empty(0, np.int64)])
         size = np.minimum(np.append(begin[1:], rows[-1]) - begin, SEGMENT)
         order = np.argsort(-size, kind="stable")
         begin, size = begin[order], size[order]
+        first = np.isin(begin, rows[:-1])
+        usual = np.linalg.matrix_power(self.move, 64)[0]
+        enter = np.where(first[:, None], self.start, usual).astype(np.float32)
         live = [int(np.searchsorted(-size, -t, side="left")) for t in range(SEGMENT)]
         table, move = self.emit.T.astype(np.float32).copy(), self.move.astype(np.float32)
         forward, seen, scales = [], [], []
@@ -145,7 +151,7 @@ class Model:
             if not live[t]:
                 break
             seen.append(table[classes[begin[: live[t]] + t]])
-            now = (self.start.astype(np.float32) if t == 0 else forward[-1][: live[t]] @ move) * seen[-1]
+            now = (enter if t == 0 else forward[-1][: live[t]] @ move) * seen[-1]
             scales.append(now.sum(1, keepdims=True))
             forward.append(now / scales[-1])
         starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
@@ -161,7 +167,7 @@ class Model:
             for s in range(STATES):
                 emits[:, s] += np.bincount(which, share[:, s], CLASSES)
             if t == 0:
-                starts += share.sum(0)
+                starts += share[first].sum(0)
         return np.concatenate([starts, (moves * self.move).ravel(), emits.T.ravel()])
 
     def update(self, total: np.ndarray) -> None:
@@ -219,17 +225,29 @@ def _first_states(model: Model, classes: np.ndarray, rows: np.ndarray) -> None:
     model.update(np.concatenate([np.ones(STATES), (np.eye(STATES) * 50 + 1).ravel(), emits.ravel()]))
 
 
+def _sample(rows: DataFrame) -> pa.Array:
+    """Texts of the rows with the smallest keys; keys are chosen first, so no task holds the texts of all others."""
+    chosen, room = [], SAMPLE_CHARACTERS
+    for key, size in rows.select("row", F.coalesce(F.length("text"), F.lit(0))).orderBy("row").limit(SAMPLE_TEXTS).collect():
+        if size <= room:
+            chosen.append(key)
+            room -= size
+    texts = rows.where(F.col("row").isin(chosen)).groupBy("row").agg(F.first("text").alias("text"))
+    return texts.orderBy("row").select("text").toArrow()["text"].fill_null("").combine_chunks()
+
+
 def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text", rounds: int = 2) -> DataFrame:
     """One row per input row: id, training, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
     ``training`` marks the rows to learn from. A null text counts as empty
     and has only its end token. Word counts and the ``rounds`` Baum-Welch passes
-    cover all training rows; a sample of SAMPLE_TEXTS rows only names
-    frequent words and gives the first parameters.
+    cover all training rows; a sample of at most SAMPLE_TEXTS rows and
+    SAMPLE_CHARACTERS characters only names frequent words and gives the first
+    parameters.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row_key(F.col(id_col), F.col(text_col)).alias("row"),
                        F.coalesce(training, F.lit(False)).alias("training"))
-    sample = rows.where("training").orderBy("row").limit(SAMPLE_TEXTS).select("text").toArrow()["text"].fill_null("").combine_chunks()
+    sample = _sample(rows.where("training"))
     keys, often = np.unique(_word_keys(sample)[0], return_counts=True)
     frequent = np.sort(keys[np.argsort(-often, kind="stable")[:FREQUENT_WORDS]])
     blocks = rows.count() // BLOCK_ROWS + 1
