@@ -3,12 +3,14 @@
 Each rule votes good, bad or abstains. Expectation-maximisation over the
 counts of vote patterns estimates how reliable every rule is, and the
 posterior probability that a document is good decides, instead of a demand
-that all rules pass.
+that all rules pass: a rule that often accuses texts which the others approve
+of loses its say.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,14 @@ WINDOW = 5
 
 #: Name, measured ratio, bad above this, good below that.
 RULES = (
-    ("symbols", "n_symbols / n_words", 0.2, 0.05),
+    ("symbols", "n_symbols / n_words", 0.1, 0.02),
     ("repeated_words", "n_repeat_words / n_words", 0.2, 0.05),
     ("repeated_lines", "n_dup_lines / n_lines", 0.3, 0.1),
-    ("capitals", "n_upper / word_chars", 0.5, 0.2),
-    ("exclamations", "n_shouts / n_words", 0.2, 0.05),
-    ("long_words", "word_chars / n_words", 20.0, 12.0),
-    ("few_words", "10 / n_words", 1.0, 0.5),
+    ("capitals", "n_upper / word_chars", 0.1, 0.05),
+    ("exclamations", "n_shouts / n_words", 0.1, 0.02),
+    ("long_words", "word_chars / n_words", 6.8, 6.2),
+    ("short_words", "n_words / word_chars", 1 / 4.4, 1 / 4.5),
+    ("few_words", "30 / n_words", 1.0, 0.6),
 )
 
 
@@ -68,37 +71,46 @@ def _votes() -> Column:
     return F.concat(*votes)
 
 
-def fit_votes(patterns: dict[str, int], *, rounds: int = 200, most_wrong: float = 0.001) -> dict[str, float]:
-    """Posterior probability of being good for each vote pattern, by expectation-maximisation from its counts.
+@dataclass
+class RuleModel:
+    """What the votes tell about texts and rules.
 
-    Patterns without any vote for bad are good. A rule is taken to call at
-    most ``most_wrong`` of the good documents bad; without that bound, the fit
-    would explain a frequent defect that only one rule sees as a habit of good
-    documents.
+    ``good`` is the posterior probability of being good for each vote pattern.
+    Of the texts it votes on, a rule calls the share ``caught`` of the bad ones
+    and the share ``wrong`` of the good ones bad; ``bad_share`` of all texts are bad.
+    """
+
+    good: dict[str, float]
+    caught: list[float]
+    wrong: list[float]
+    bad_share: float
+
+
+def fit_votes(patterns: dict[str, int], *, rounds: int = 1000) -> RuleModel:
+    """Estimate by expectation-maximisation, from the counts of vote patterns, how far each rule can be trusted.
+
+    Abstaining tells nothing. A rule counts as no worse than chance, and one
+    imagined text per rule and class keeps all shares above zero. The search
+    starts from the belief that two votes for bad are right.
     """
     if not patterns:
-        return {}
+        return RuleModel({}, [], [], 0.0)
     keys = sorted(patterns)
     votes = np.array([[int(v) for v in key] for key in keys])
     weight = np.array([patterns[key] for key in keys], float)
-    accused = (votes == 1).any(1)
-    good = np.where(accused, 0.1, 1.0)
+    against, cast = votes == 1, votes > 0
+    bad = np.array([0.02, 0.5, 0.9])[np.minimum(against.sum(1), 2)]
     for _ in range(rounds):
-        log = np.empty((2, len(keys)))
-        for c, share in enumerate((1 - good, good)):
-            mass = weight * share
-            log[c] = np.log(mass.sum() + 1)
-            for rule in range(votes.shape[1]):
-                counts = np.bincount(votes[:, rule], mass, minlength=3) + 0.1
-                chance = counts / counts.sum()
-                if c:
-                    chance[1] = min(chance[1], most_wrong)
-                log[c] += np.log(chance)[votes[:, rule]]
-        new = np.where(accused, 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500))), 1.0)
-        if np.abs(new - good).max() < 1e-9:
+        bad_mass, good_mass = weight * bad, weight * (1 - bad)
+        wrong = (good_mass @ against + 0.02) / (good_mass @ cast + 1)
+        caught = np.maximum(wrong, (bad_mass @ against + 0.5) / (bad_mass @ cast + 1))
+        share = (bad_mass.sum() + 1) / (weight.sum() + 2)
+        log = np.log(share / (1 - share)) + against @ np.log(caught / wrong) + (votes == 2) @ np.log((1 - caught) / (1 - wrong))
+        new = 1 / (1 + np.exp(-np.clip(log, -500, 500)))
+        change, bad = np.abs(new - bad).max(), new
+        if change < 1e-9:
             break
-        good = new
-    return dict(zip(keys, good.tolist(), strict=True))
+    return RuleModel(dict(zip(keys, (1 - bad).tolist(), strict=True)), caught.tolist(), wrong.tolist(), float(share))
 
 
 def judge_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
@@ -106,11 +118,11 @@ def judge_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 
     A null text counts as empty. Fewer than ten words, or more than a fifth
     of the words inside repeated five-word windows, fail outright; the vote
-    decides the rest. At most 3 ** 7 vote patterns reach the driver.
+    decides the rest. At most 3 ** 8 vote patterns reach the driver.
     """
     counts = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                          .mapInArrow(_measure, "id long, " + ", ".join(f"{c} long" for c in COUNTS)).withColumn("votes", _votes()))
-    learned = fit_votes({row["votes"]: row["count"] for row in counts.groupBy("votes").count().collect()})
+    learned = fit_votes({row["votes"]: row["count"] for row in counts.groupBy("votes").count().collect()}).good
     session = docs.sparkSession
     posterior = F.broadcast(session.createDataFrame(list(learned.items()), "votes string, good_probability double"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
