@@ -8,15 +8,15 @@ before any join, and joins with the retailer master are at licence level.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lottomart.functions import parsing as P
 from lottomart.functions.regions import UNKNOWN_REGION, county_region, spaceless
 from lottomart.operators.joins import broadcast_if_bounded
-from lottomart.plans.common import LICENCE, NET, OWNER, ratio
+from lottomart.plans.common import LICENCE, NET, OWNER, money_total, ratio
 from lottomart.plans.curate import AMOUNTS, canonical_location_names
-from lottomart.plans.current import current_sales, parse_rows
+from lottomart.plans.current import CURRENT_COLUMNS, NATURAL_KEY, current_sales, parse_rows
 from lottomart.plans.sql_base import DEDUPED_SALES_CTE, REGION_LOOKUP_CTE, dec, month_end, with_current
 from lottomart.sources import tables
 from lottomart.sources.files import save_table
@@ -205,6 +205,40 @@ def publish_retailer_dimension(spark: SparkSession, data_dir: str, table: str, p
     return save_table(retailer_dimension(spark, data_dir), table, path)
 
 
+def reconciliation(sales: DataFrame) -> DataFrame:
+    """Where each fiscal year's raw rows and money went: replaced by a revision, repeated, or in current sales.
+
+    Also counts net amounts that could not be read, with their value once
+    currency signs and thousands separators are taken out. Equal rows are
+    counted first, so the search for later revisions sees each only once; both
+    steps use the placement by licence, month and game that current sales use.
+    """
+    text = F.col(NET)
+    unread = text.isNotNull() & (text != "") & P.parse_amount(text).isNull()
+    hidden = F.when(unread, P.parse_amount(F.regexp_replace(text, "[$,]", "")))
+    spread = (sales.withColumn("_month", P.month_start("calendar_year", "calendar_month"))
+              .repartition(LICENCE, "_month", "game_category"))
+    rows = (parse_rows(spread, extra={"unread": unread.cast("int"), "hidden": hidden}).groupBy(*CURRENT_COLUMNS)
+            .agg(F.count("*").alias("n"), F.sum("unread").alias("unread"), F.sum("hidden").alias("hidden")))
+    complete = F.lit(True)
+    for key in NATURAL_KEY:
+        complete = complete & F.col(key).isNotNull()
+    latest = F.max("loaded_at").over(Window.partitionBy(*NATURAL_KEY))
+    replaced = rows.withColumn("replaced", complete & F.coalesce(F.col("loaded_at") < latest, F.lit(False)))
+    kinds = {"raw": F.col("n"), "superseded": F.when(F.col("replaced"), F.col("n")).otherwise(0),
+             "repeated": F.when(F.col("replaced"), 0).otherwise(F.col("n") - 1), "current": F.when(F.col("replaced"), 0).otherwise(1)}
+    net = F.coalesce(F.col(NET), F.lit(0)).cast("decimal(20,2)")
+    money = lambda amount: money_total(F.coalesce(F.sum(amount), F.lit(0)))
+    return replaced.groupBy("fiscal_year").agg(
+        *[F.sum(n).cast("long").alias(f"{kind}_rows") for kind, n in kinds.items()],
+        *[money(net * n.cast("decimal(10,0)")).alias(f"{kind}_net") for kind, n in kinds.items()],
+        F.coalesce(F.sum("unread"), F.lit(0)).cast("long").alias("unread_rows"), money(F.col("hidden")).alias("unread_net"))
+
+
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconciliation(tables.ticket_sales(spark, data_dir))
+
+
 def revisions(sales: DataFrame) -> DataFrame:
     """Sales facts loaded more than once, with their first and final net amounts."""
     parsed = parse_rows(sales).where(F.col(LICENCE).isNotNull())
@@ -389,6 +423,21 @@ f AS (SELECT k.*,
       FROM k)
 SELECT *, last_net_sales - first_net_sales AS change FROM f""")
 
+SALES_RECONCILIATION_SQL = with_current(f""",
+later AS (SELECT retailer_license_number, month, game_category, ticket_price, max(loaded_at) AS latest FROM parsed_sales GROUP BY ALL),
+gone AS (SELECT p.fiscal_year, count(*) AS n, sum(p.net_ticket_sales_amount) AS net
+         FROM parsed_sales p JOIN later l USING (retailer_license_number, month, game_category, ticket_price) WHERE p.loaded_at < l.latest GROUP BY ALL),
+kept AS (SELECT fiscal_year, count(*) AS n, sum(net_ticket_sales_amount) AS net FROM current_sales GROUP BY ALL),
+every AS (SELECT fiscal_year, count(*) AS n, sum(net_ticket_sales_amount) AS net FROM parsed_sales GROUP BY ALL),
+unread AS (SELECT CAST(calendar_year + CASE WHEN calendar_month >= 9 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year, count(*) AS n,
+                  sum({dec("replace(replace(net_ticket_sales_amount, '$', ''), ',', '')")}) AS net
+           FROM ticket_sales WHERE net_ticket_sales_amount <> '' AND {dec('net_ticket_sales_amount')} IS NULL GROUP BY ALL)
+SELECT e.fiscal_year, e.n AS raw_rows, coalesce(g.n, 0) AS superseded_rows, e.n - coalesce(g.n, 0) - k.n AS repeated_rows, k.n AS current_rows,
+       coalesce(e.net, 0) AS raw_net, coalesce(g.net, 0) AS superseded_net, coalesce(e.net, 0) - coalesce(g.net, 0) - coalesce(k.net, 0) AS repeated_net,
+       coalesce(k.net, 0) AS current_net, coalesce(u.n, 0) AS unread_rows, coalesce(u.net, 0) AS unread_net
+FROM every e LEFT JOIN gone g ON g.fiscal_year IS NOT DISTINCT FROM e.fiscal_year LEFT JOIN kept k ON k.fiscal_year IS NOT DISTINCT FROM e.fiscal_year
+     LEFT JOIN unread u ON u.fiscal_year IS NOT DISTINCT FROM e.fiscal_year""")
+
 LATE_ARRIVAL_REPORT_SQL = f"""WITH d AS (SELECT DISTINCT * FROM ticket_sales),
 l AS (SELECT CAST(calendar_year + CASE WHEN calendar_month >= 9 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
              date_diff('day', last_day(make_date(calendar_year, calendar_month, 1)), CAST(timezone('UTC', loaded_at) AS DATE)) AS lag,
