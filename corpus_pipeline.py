@@ -28,18 +28,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group whose five-word shingles overlap by 80 % or more; those without words all stay."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without the strings of 100 bytes or more that also occur earlier."""
     return drop_repeated_bytes(docs)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with credentials in their texts masked."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pieces of all texts with their places in training sequences of several lengths."""
     return packed_texts(docs)
 
 
