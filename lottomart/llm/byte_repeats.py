@@ -124,13 +124,15 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     """The same columns without repeated strings in ``text``; ``n_chars`` is counted anew where something went.
 
     Documents of which nothing is left are dropped; null and empty texts stay.
+    Texts without an id are documents of their own and come after all others.
     """
     names = [f"own{i}" for i in range(len(docs.columns))]
     own = docs.toDF(*names)
     row_id, text, n_chars = (names[docs.columns.index(c)] for c in ("doc_id", "text", "n_chars"))
     own = own.withColumn("missing", F.col(text).isNull())
     others = [c for c in names if c != text]
-    cleaned = remove_repeated_bytes(own.withColumn("id", F.col(row_id)), id_col="id", text_col=text, keep=[*others, "missing"])
+    last = F.lit(2**62) + F.pmod(F.xxhash64(text), F.lit(2**62))
+    cleaned = remove_repeated_bytes(own.withColumn("id", F.coalesce(F.col(row_id).cast("long"), last)), id_col="id", text_col=text, keep=[*others, "missing"])
     went = F.col("n_removed") > 0
     new = {text: F.when(~F.col("missing"), F.col("kept")), n_chars: F.when(went, F.length("kept")).otherwise(F.col(n_chars))}
     return (cleaned.where(~went | (F.col("n_removed") < F.col("n_bytes")))
