@@ -103,7 +103,8 @@ class Aligner:
     def tokens(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Ids of both kinds and how many of them each word has; the words are read in one go. A word that either kind doesn't spell out has none."""
         text = "".join(words)
-        pair, data = (self.bytes_model.encode_ordinary(text), self.pieces.encode(text[1:])), text.encode()
+        # The piece model adds the first space itself, but not to nothing: a last space on its own is its piece for one space.
+        pair, data = (self.bytes_model.encode_ordinary(text), self.pieces.encode(text[1:]) or [self.pieces.piece_to_id("▁")]), text.encode()
         if all(b"".join(map(spelled.__getitem__, ids)) == data for spelled, ids in zip(self.spelled, pair, strict=True)):
             ids = [np.array(own, np.int64) for own in pair]
             ends = np.cumsum([len(word.encode()) for word in words])

@@ -57,3 +57,10 @@ def test_odd_rows(odd, empty, paths):
     assert align_tokens(empty, *paths).collect() == []
     got = align_tokens(odd, *paths).collect()
     assert len(got) == 6 and sum(r.n_a == 0 for r in got) == 1
+
+
+def test_a_last_space_is_a_token(spark, paths):
+    texts = {1: "one two ", 2: "one two", 3: " ", 4: "a\n "}
+    got = align_tokens(spark.createDataFrame([*texts.items()], "doc_id long, text string"), *paths).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == plain_alignment(texts, paths)
+    assert all(r.n_a and r.n_b for r in got)
