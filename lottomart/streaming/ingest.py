@@ -20,6 +20,7 @@ from lottomart.sources.files import read_if_stored
 from lottomart.sources.schemas import TICKET_SALES
 
 STREAM_COLUMNS = [c for c in CURATED_COLUMNS if c not in (STORE_NAME, OWNER_NAME)] + [STORE_NAME, OWNER_NAME]
+ROWS_PER_TASK = 50_000
 
 
 def read_extract_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +34,12 @@ def read_extract_stream(spark: SparkSession, path: str, files_per_batch: int | N
 def with_digest(rows: DataFrame) -> DataFrame:
     """Rows without exact repeats, with ``row_digest``: equal for rows equal in all columns."""
     exact_times = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return rows.withColumn("row_digest", F.sha2(F.to_json(F.struct("*"), exact_times), 256)).dropDuplicates(["row_digest"])
+    return rows.withColumn("row_digest", F.sha2(F.to_json(F.struct("*"), exact_times), 256)).repartition("row_digest").distinct()
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should write these (cached) rows: a stream's shuffles don't fit a batch's size, and each task leaves a file per partition."""
+    return max(1, rows.count() // ROWS_PER_TASK)
 
 
 def unseen(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -64,7 +70,8 @@ def start_ingest(rows: DataFrame, population: DataFrame, out_path: str, checkpoi
     def append(batch: DataFrame, batch_id: int) -> None:
         distinct_rows = with_digest(batch.withColumn(ZIP, P.normalize_key(ZIP))).persist()
         new = unseen(distinct_rows, read_if_stored(batch.sparkSession, out_path))
-        curate_rows(new, population).select(*STREAM_COLUMNS, "row_digest").write.mode("append").partitionBy("fiscal_year").parquet(out_path)
+        curated = curate_rows(new, population).select(*STREAM_COLUMNS, "row_digest")
+        curated.coalesce(tasks_for(distinct_rows)).write.mode("append").partitionBy("fiscal_year").parquet(out_path)
         distinct_rows.unpersist()
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)

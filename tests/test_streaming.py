@@ -87,3 +87,10 @@ def test_a_batch_run_again_adds_nothing(spark, sf_small):
     assert rows.count() == tables.ticket_sales(spark, sf_small).distinct().count()
     assert ingest.unseen(rows, rows.select("row_digest", "loaded_at")).count() == 0
     assert ingest.unseen(rows, rows.limit(100).select("row_digest", "loaded_at")).count() == rows.count() - 100
+
+
+def test_ingested_batches_leave_few_files(spark, sf_small, tmp_path):
+    tables.ticket_sales(spark, sf_small).write.parquet(str(tmp_path / "inbox"))
+    ingest.start_ingest(ingest.read_extract_stream(spark, str(tmp_path / "inbox")), tables.zip_population(spark, sf_small),
+                        str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert len([*tmp_path.glob("out/*/*.parquet")]) == len([*tmp_path.glob("out/fiscal_year=*")]) > 1
