@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lottomart.functions import parsing as P
 from lottomart.functions.regions import county_region
 from lottomart.sources.files import read_if_stored
-from lottomart.streaming.ingest import unseen, with_digest
+from lottomart.streaming.ingest import tasks_for, unseen, with_digest
 
 DAY = 86400
 
@@ -74,16 +74,17 @@ def start_monthly_sales(rows: DataFrame, result_path: str, late_path: str, check
         spark, own = batch.sparkSession, f"batch={batch_id}"
         stored = read_if_stored(spark, f"{checkpoint}/rows")
         new = unseen(with_digest(batch), None if stored is None else stored.where(F.col("batch") < batch_id)).persist()
-        new.select("row_digest", "loaded_at").write.mode("overwrite").parquet(f"{checkpoint}/rows/{own}")
-        parsed = parsed_rows(new.drop("row_digest"), lateness_days)
+        few = new.coalesce(tasks_for(new))
+        few.select("row_digest", "loaded_at").write.mode("overwrite").parquet(f"{checkpoint}/rows/{own}")
+        parsed = parsed_rows(few.drop("row_digest"), lateness_days)
         parsed.where(~F.col("counted")).drop("counted", "closes_at").write.mode("overwrite").parquet(f"{late_path}/{own}")
-        _running_totals(parsed).write.mode("overwrite").parquet(f"{checkpoint}/totals/{own}")
+        _running_totals(parsed).coalesce(1).write.mode("overwrite").parquet(f"{checkpoint}/totals/{own}")
         new.unpersist()
         totals = (spark.read.parquet(f"{checkpoint}/totals").groupBy("region", "month")
                   .agg(F.sum("net_sales").cast("decimal(30,2)").alias("net_sales"), F.sum("rows").alias("rows"), F.max("closes_at").alias("closes_at"), F.max("_seen").alias("_seen")))
-        totals.where(F.col("rows") > 0).select("region", "month", "net_sales", "rows").write.mode("overwrite").parquet(result_path)
+        totals.where(F.col("rows") > 0).select("region", "month", "net_sales", "rows").coalesce(1).write.mode("overwrite").parquet(result_path)
         if closed_path:
-            closed_months(totals).write.mode("overwrite").parquet(closed_path)
+            closed_months(totals).coalesce(1).write.mode("overwrite").parquet(closed_path)
 
     writer = rows.writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(publish)
     if available_now:

@@ -94,3 +94,10 @@ def test_ingested_batches_leave_few_files(spark, sf_small, tmp_path):
     ingest.start_ingest(ingest.read_extract_stream(spark, str(tmp_path / "inbox")), tables.zip_population(spark, sf_small),
                         str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
     assert len([*tmp_path.glob("out/*/*.parquet")]) == len([*tmp_path.glob("out/fiscal_year=*")]) > 1
+
+
+def test_running_totals_leave_few_files(spark, sf_small, tmp_path):
+    tables.ticket_sales(spark, sf_small).write.parquet(str(tmp_path / "inbox"))
+    for query in monthly.start_monthly_sales(ingest.read_extract_stream(spark, str(tmp_path / "inbox")), *(str(tmp_path / name) for name in ("result", "late", "checkpoint"))):
+        query.awaitTermination()
+    assert [len([*tmp_path.glob(f"{name}/*.parquet")]) for name in ("result", "late/*", "checkpoint/rows/*", "checkpoint/totals/*")] == [1] * 4
