@@ -34,6 +34,7 @@ from lottomart.functions.retail import (negative_flag, price_label, retailer_gro
                                         unit_count)
 from lottomart.operators.canonical import apply_canonical, canonical_names, name_variants
 from lottomart.operators.joins import enrich
+from lottomart.operators.repeats import distinct_rows
 from lottomart.sources import tables
 from lottomart.sources.files import normalize_names, read_csv_extract, register_table, write_partitioned
 from lottomart.sources.schemas import CURATION_DROPPED, TICKET_SALES, ZIP_POPULATION
@@ -67,16 +68,18 @@ def clean_population(population: DataFrame) -> DataFrame:
                              P.parse_count("population").alias("population"))
 
 
-def join_population(sales: DataFrame, population: DataFrame, require_unique: bool = False) -> DataFrame:
+def join_population(sales: DataFrame, population: DataFrame, require_unique: bool = False, kept: list[str] | None = None) -> DataFrame:
     """Distinct sales with the normalised ZIP first and the population last (left join).
 
     Repeats are removed on both sides before the join, which gives the same
     rows as removing them after it but never shuffles rows that a repeated ZIP
     multiplied. ``require_unique`` rejects a population extract with a
-    repeated ZIP instead of letting it repeat sales rows.
+    repeated ZIP instead of letting it repeat sales rows. Rows are distinct in
+    all columns, of which those in ``kept`` (all unless given) are returned.
     """
     dimension = clean_population(population)
-    return enrich(sales.withColumn(ZIP, P.normalize_key(ZIP)).distinct(),
+    keyed = sales.withColumn(ZIP, P.normalize_key(ZIP))
+    return enrich(keyed.distinct() if kept is None else distinct_rows(keyed, [ZIP, *(c for c in kept if c != ZIP)]),
                   dimension if require_unique else dimension.distinct(), ZIP, require_unique=require_unique)
 
 
@@ -225,26 +228,26 @@ def sales_by_region_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame
                  F.count(F.lit(1)).alias("rows")))
 
 
-def location_name_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that vote on names: after the population join and duplicate removal."""
-    return join_population(tables.ticket_sales(spark, data_dir), tables.zip_population(spark, data_dir))
+def curated_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Raw columns of the rows that curation keeps: after the population join and duplicate removal."""
+    return join_population(tables.ticket_sales(spark, data_dir), tables.zip_population(spark, data_dir), kept=list(columns)).select(*columns)
 
 
 def canonical_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence -> canonical store name, with its votes and number of spellings."""
-    base = location_name_votes(spark, data_dir).select(LICENCE, STORE_NAME)
+    base = curated_rows(spark, data_dir, LICENCE, STORE_NAME)
     return canonical_names(base, LICENCE, STORE_NAME)
 
 
 def canonical_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner number -> canonical owner name, with its votes and number of spellings."""
-    base = location_name_votes(spark, data_dir).select(OWNER, OWNER_NAME)
+    base = curated_rows(spark, data_dir, OWNER, OWNER_NAME)
     return canonical_names(base, OWNER, OWNER_NAME)
 
 
 def name_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of each licence's store name with frequency and rank."""
-    base = location_name_votes(spark, data_dir).select(LICENCE, STORE_NAME)
+    base = curated_rows(spark, data_dir, LICENCE, STORE_NAME)
     return name_variants(base, LICENCE, STORE_NAME)
 
 
