@@ -221,10 +221,11 @@ def sales_by_region_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame
     Only the columns the figure needs are derived, so the name repair, which
     does not change the row count or these columns, is skipped.
     """
-    prepared = prepare(tables.ticket_sales(spark, data_dir), tables.zip_population(spark, data_dir))
-    return (prepared.groupBy("region", "fiscal_year")
-            .agg(F.sum("net_ticket_sales_amount").alias("net_sales"),
-                 F.sum("number_of_ticket_sold").alias("tickets_sold"),
+    net, price = P.parse_amount("net_ticket_sales_amount"), P.parse_price("ticket_price")
+    rows = curated_rows(spark, data_dir, "fiscal_year", "retailer_location_county", "net_ticket_sales_amount", "ticket_price")
+    return (rows.select(county_region("retailer_location_county").alias("region"), "fiscal_year", net.alias("net"), unit_count(net, price).alias("tickets"))
+            .groupBy("region", "fiscal_year")
+            .agg(F.sum("net").alias("net_sales"), F.sum("tickets").alias("tickets_sold"),
                  F.count(F.lit(1)).alias("rows")))
 
 
