@@ -7,6 +7,8 @@ before any join, and joins with the retailer master are at licence level.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from lottomart.functions import parsing as P
 from lottomart.functions.regions import UNKNOWN_REGION, county_region, spaceless
 from lottomart.operators.joins import broadcast_if_bounded
+from lottomart.operators.repeats import distinct_rows, row_identity
 from lottomart.plans.common import LICENCE, NET, OWNER, money_total, ratio
 from lottomart.plans.curate import AMOUNTS, canonical_location_names
 from lottomart.plans.current import CURRENT_COLUMNS, NATURAL_KEY, current_sales, parse_rows
@@ -80,14 +83,17 @@ def quarantine(sales: DataFrame, quarantine_path: str) -> DataFrame:
 def quality_summary(sales: DataFrame) -> DataFrame:
     """Failures per check and raw fiscal year, plus exact repeats (rows minus distinct rows).
 
-    Equal rows are counted first, and each is checked once.
+    Equal rows are counted first. They are told apart by hashes of all columns, so only
+    those, the year and the failed checks (one bit each) are shuffled.
     """
     checks = row_checks()
     names = sorted(checks)
-    counted = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    failed = reduce(Column.bitwiseOR, [F.when(checks[n], F.lit(1 << i)).otherwise(0) for i, n in enumerate(names)])
+    counted = (sales.select("fiscal_year", failed.alias("_failed"), *row_identity(sales.columns))
+               .groupBy("fiscal_year", "_failed", "_row_a", "_row_b").agg(F.count(F.lit(1)).alias("_copies")))
     per_year = counted.groupBy("fiscal_year").agg(
         F.sum("_copies").alias("total_rows"), (F.sum("_copies") - F.count(F.lit(1))).alias("exact_repeat"),
-        *[F.sum(F.when(checks[n], F.col("_copies")).otherwise(0)).alias(n) for n in names])
+        *[F.sum(F.when(F.col("_failed").bitwiseAND(F.lit(1 << i)) > 0, F.col("_copies")).otherwise(0)).alias(n) for i, n in enumerate(names)])
     long = per_year.unpivot(["fiscal_year", "total_rows"], names + ["exact_repeat"], "check_name", "failed_rows")
     return long.select("fiscal_year", "check_name", F.col("failed_rows").cast("bigint").alias("failed_rows"),
                        "total_rows", ratio("failed_rows", "total_rows").alias("share"))
@@ -135,7 +141,7 @@ def suggested_region(county: Column | str) -> Column:
 
 
 def unknown_counties(sales: DataFrame) -> DataFrame:
-    rows = (sales.distinct().where(county_region(COUNTY) == UNKNOWN_REGION)
+    rows = (distinct_rows(sales, [COUNTY, LICENCE, NET]).where(county_region(COUNTY) == UNKNOWN_REGION)
             .groupBy(COUNTY)
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(LICENCE).alias("licences"),
                  F.sum(P.parse_amount(NET)).alias("net_sales")))
