@@ -269,7 +269,7 @@ def lateness(sales: DataFrame) -> DataFrame:
     lag = F.datediff(P.utc_date("loaded_at"), month_end_)
     bucket = (F.when(lag <= 30, "0-30").when(lag <= 90, "31-90").when(lag <= 365, "91-365")
               .otherwise(">365"))
-    return (sales.distinct()
+    return (distinct_rows(sales, ["calendar_year", "calendar_month", "loaded_at", NET])
             .select(P.fiscal_year_of("calendar_year", "calendar_month").alias("fiscal_year"),
                     bucket.alias("lag_bucket"), P.parse_amount(NET).alias("n"))
             .groupBy("fiscal_year", "lag_bucket")
