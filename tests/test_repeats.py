@@ -12,7 +12,7 @@ def test_rows_differing_anywhere_stay(spark):
 
 def test_reports_shuffle_only_what_they_show(spark, sf_small):
     """A shuffled column shows up as a grouping key of the repeat removal."""
-    for job in (curate.canonical_location_names, curate.name_variant_report, curate.canonical_owner_names, curate.sales_by_region_fiscal_year, quality.data_quality_summary, quality.late_arrival_report):
+    for job in (curate.canonical_location_names, curate.name_variant_report, curate.canonical_owner_names, curate.sales_by_region_fiscal_year, quality.data_quality_summary, quality.late_arrival_report, quality.retailer_dimension):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         keys = [line for line in plan.splitlines() if "HashAggregate(keys=" in line or "Exchange hashpartitioning" in line]
         assert keys and not any("retailer_location_address_1" in line for line in keys), job
