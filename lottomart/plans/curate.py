@@ -108,7 +108,8 @@ def type_and_derive(df: DataFrame, mapping=None) -> DataFrame:
 def prepare(sales: DataFrame, population: DataFrame, mapping=None,
             require_unique_population: bool = False) -> DataFrame:
     """Steps 1-5: the curated rows before name repair."""
-    return type_and_derive(join_population(sales, population, require_unique_population), mapping)
+    kept = [c for c in sales.columns if c not in CURATION_DROPPED]
+    return type_and_derive(join_population(sales, population, require_unique_population, kept), mapping)
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:

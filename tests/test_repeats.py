@@ -16,3 +16,9 @@ def test_reports_shuffle_only_what_they_show(spark, sf_small):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         keys = [line for line in plan.splitlines() if "HashAggregate(keys=" in line or "Exchange hashpartitioning" in line]
         assert keys and not any("retailer_location_address_1" in line for line in keys), job
+
+
+def test_curation_shuffles_no_dropped_column(spark, sf_small):
+    prepared = curate.prepare(curate.tables.ticket_sales(spark, sf_small), curate.tables.zip_population(spark, sf_small))
+    keys = [line for line in prepared._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys=" in line]
+    assert keys and not any("retailer_number_and_location_name" in line for line in keys)
