@@ -1,15 +1,12 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Bands of full minima propose candidates; the packed low bits of the minima
-estimate their similarity; whole shingle sets confirm each link. Exact copies
-count once. Inside a group of candidates every text is compared with the
-group's most central document only. Two texts that both differ from that document can
-still be linked with each other, and then they share some of what it lacks, or
-both lack some of what it has: so each difference becomes a new, smaller group, whose members are compared with
-its own centre. Where a group of bounded size still holds several components, the
-packed signatures of the members outside its largest one are held against all
-others, and only pairs that look similar enough are confirmed. Larger groups are
-never expanded; a link in them is lost if no centre of any group joins its two texts.
+Bands of full minima propose groups of candidates. Exact copies count once.
+Each text is compared with the most central one of its group. Groups that then
+still hold several components are compared text by text, by their whole shingle
+sets. Groups too large for that are split first, without losing a link: two linked
+texts are either both linked with the centre, or they share some of what it lacks,
+or both lack some of what it has. So each difference from the centre becomes a new,
+smaller group, until every group is small or joined.
 """
 
 from __future__ import annotations
@@ -29,12 +26,10 @@ from lottomart.sources.workspace import materialize
 SHINGLE = 5
 BANDS, BAND_ROWS, BITS = 24, 4, 4
 PER_LONG = 64 // BITS
-#: An estimate this far below the similarity of a pair occurs about once in a million.
-MARGIN = 0.2
-#: Groups of candidates up to this size are searched for links between their components; larger ones have their centres only.
-BLOCK = 256
-#: Texts that are compared with as many others at a time.
-TEXTS = 512
+#: Groups of candidates up to this size are compared text by text; larger ones are split first.
+BLOCK = 2048
+#: A text counts once for every so many shingles in the size of its groups.
+LOAD = 1 << 12
 FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -107,13 +102,13 @@ def _compare(percent: int):
                 shared = hub[place] == own
                 both = int(shared.sum())
                 linked.append(100 * both >= percent * (len(own) + len(hub) - both))
-                # A text linked with this one lacks fewer of its shingles than this, so one of the first is shared.
+                # A text linked with this one differs from it in fewer shingles than this, so one of the first differences is shared.
                 lacks = (100 - percent) * len(own) // percent + 1
                 more = own[~shared][:lacks]
-                if len(more) < lacks:  # nearly all of it is in the centre: a linked text may share only what is missing
+                if len(more) < lacks:  # much of it is in the centre: a linked text may share only what is missing
                     gone = np.ones(len(hub), bool)
                     gone[place[shared]] = False
-                    more = np.concatenate([more, ~hub[gone][:lacks]])
+                    more = np.concatenate([more, ~hub[gone][: lacks - len(more)]])
                 rest.append(mix(more ^ mix(hubs[at[i] : at[i] + 1].astype(np.uint64))).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub"), pa.array(linked, pa.bool_()), pa.array(rest, pa.list_(pa.int64()))],
                                              ["node", "hub", "linked", "rest"])
@@ -121,74 +116,50 @@ def _compare(percent: int):
 
 
 def _shared(groups: DataFrame) -> DataFrame:
-    """(key, node, size) of the groups(key, node) that have several members."""
-    return materialize(groups.join(groups.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"))
+    """(key, node, load, size) of the groups(key, node, load) that have several members; the size is the sum of their loads."""
+    sizes = groups.groupBy("key").agg(F.count("*").alias("members"), F.sum("load").alias("size")).where("members > 1").drop("members")
+    return materialize(groups.join(sizes, "key"))
 
 
-def _centre_pairs(groups: DataFrame) -> DataFrame:
-    """(node, hub) from _shared groups: each member with the member of its group that meets the most others anywhere."""
-    weights = groups.groupBy("node").agg(F.sum("size").alias("weight"))
+def _centre_pairs(groups: DataFrame, weights: DataFrame) -> DataFrame:
+    """(node, hub, load, split) from _shared groups: each member with the heaviest one of its group, and whether any such group is too large."""
     hubs = (groups.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", (-F.col("node")).alias("hub"))).alias("best"))
             .select("key", (-F.col("best.hub")).alias("hub")))
-    return materialize(groups.join(hubs, "key").where("node <> hub").select("node", "hub").distinct())
-
-
-def _similar(least: float):
-    """Pairs of a block's members with those of another, from different components, whose signatures are alike."""
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                left, right = (batch.column(side)[i].values for side in ("left", "right"))
-                nodes, components = ([np.asarray(side.field(name)) for side in (left, right)] for name in ("node", "component"))
-                mine, theirs = (np.asarray(side.field("bits").flatten()).view(np.uint64).reshape(len(side), -1) for side in (left, right))
-                for at in range(0, len(mine), 64):
-                    differ = mine[at : at + 64, None] ^ theirs
-                    for shift in (1, 2):
-                        differ |= differ >> np.uint64(shift)
-                    agree = 1 - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(2, dtype=np.int64) / len(FACTORS)
-                    row, column = np.nonzero((agree >= least * (1 - 2.0**-BITS) + 2.0**-BITS) & (components[0][at : at + 64, None] != components[1]))
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes[0][at + row]), pa.array(nodes[1][column])], ["node", "hub"])
-    return similar
-
-
-def _confirm(percent: int):
-    def confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-        """Those of the pairs whose shingle sets are similar; rows with one id count as one text."""
-        ids, at = np.unique(np.asarray(texts["id"]), return_index=True)
-        value, rows = shingle_sets(texts["text"].combine_chunks().take(pa.array(at)))
-        nodes, hubs = (np.asarray(pairs[side]) for side in ("node", "hub"))
-        linked = []
-        for a, b in zip(np.searchsorted(ids, nodes).tolist(), np.searchsorted(ids, hubs).tolist(), strict=True):
-            own, other = value[rows[a] : rows[a + 1]], value[rows[b] : rows[b + 1]]
-            both = int((other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own).sum())
-            linked.append(100 * both >= percent * (len(own) + len(other) - both))
-        return pa.table({"a": nodes[linked], "b": hubs[linked]})
-    return confirm
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among pairs(node, hub). Pairs are cut into a grid of blocks, so a text travels once for each block, not for each pair."""
-    both = pairs.select("node").union(pairs.select("hub")).distinct()
-    parts = max(1, both.count() // TEXTS)
-    part = lambda side: F.pmod(F.xxhash64(side), F.lit(parts))
-    placed = pairs.withColumns({"row": part("node"), "column": part("hub")})
-    needed = placed.select(F.col("row").alias("text_row"), F.col("column").alias("text_column"), F.explode(F.array("node", "hub")).alias("id")).distinct()
-    texts = needed.join(docs.join(both, docs["id"] == both["node"], "left_semi"), "id")
-    return placed.groupBy("row", "column").cogroup(texts.groupBy("text_row", "text_column")).applyInArrow(_confirm(percent), "a long, b long")
-
-
-def _pairs_between_components(groups: DataFrame, components: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    """(node, hub) of members of one group(key, node, size) that lie in different components and look similar."""
-    members = groups.where(F.col("size") <= BLOCK).drop("size").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
-    mixed = (sizes.groupBy("key").agg(F.count("*").alias("components"), F.sum("n").alias("size"), F.sum("sum").alias("sum"), F.max_by("component", F.struct("n", "component")).alias("main"))
-             .where("components > 1").groupBy("size", "sum").agg(F.min(F.struct("key", "main")).alias("one"))  # groups with the same members count once
-             .select("one.key", "one.main"))
-    block = F.collect_list(F.struct("node", "component", "bits"))
-    placed = members.join(mixed, "key").join(signatures, "node").groupBy("key", "main").agg(block.alias("right"))
-    blocks = placed.select(F.filter("right", lambda member: member["component"] != F.col("main")).alias("left"), "right")
-    found = blocks.mapInArrow(_similar(least), "node long, hub long")
-    return found.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
+    return groups.join(hubs, "key").where("node <> hub").groupBy("node", "hub").agg(F.max("load").alias("load"), (F.max("size") > BLOCK).alias("split"))
+
+
+def _unsettled(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The groups(key, node, load, size) whose members lie in several components; groups with the same members count once."""
+    placed = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (placed.groupBy("key", "size").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
+             .where("least < most").groupBy("size", "sum").agg(F.min("key").alias("key")).select("key"))
+    return materialize(groups.join(mixed, "key"))
+
+
+def _links_inside(percent: int):
+    def links(group: pa.Table) -> pa.Table:
+        """Each member of a group with the smallest one that it reaches over links inside; rows with one id count as one text."""
+        ids, at = np.unique(np.asarray(group["node"]), return_index=True)
+        value, rows = shingle_sets(group["text"].combine_chunks().take(pa.array(at)))
+        _, place, times = np.unique(value, return_inverse=True, return_counts=True)
+        order = np.argsort(place, kind="stable")
+        order = order[times[place[order]] > 1]  # shingles of one text only are in no pair
+        member, place = owners(rows)[order], np.unique(place[order], return_inverse=True)[1]
+        common = np.zeros((len(ids), len(ids)), np.int64)
+        for first in range(0, int(place.max(initial=-1)) + 1, LOAD):
+            part = slice(*np.searchsorted(place, [first, first + LOAD]))
+            has = np.zeros((len(ids), LOAD), np.float32)
+            has[member[part], place[part] - first] = 1
+            common += (has @ has.T).astype(np.int64)
+        size = np.diff(rows)
+        linked = (100 + percent) * common >= percent * (size[:, None] + size)
+        np.fill_diagonal(linked, True)
+        least, before = np.arange(len(ids)), None
+        while not np.array_equal(least, before):
+            least, before = np.where(linked, least, len(ids)).min(1), least
+        moved = least < np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[least[moved]]})
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -205,25 +176,28 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     sets = materialize(signed.where("n_shingles > 0 and id is not null").groupBy("identity", "n_shingles")
                        .agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
     signatures = sets.select("node", "bits")
-    bands = shared = _shared(sets.select("node", F.explode("bands").alias("key")))
-    texts = None
-    found = []
-    for _ in range(2):  # groups by band, then groups by what their members have beyond the centre
-        if texts is not None:
-            shared = _shared(compared.select("node", F.explode("rest").alias("key")).distinct())
-        pairs = _centre_pairs(shared)
+    groups = _shared(sets.select(F.explode("bands").alias("key"), "node", F.ceil(F.col("n_shingles") / LOAD).alias("load")))
+    # One order of all texts for all groups: a centre never meets its own centre again, so splitting ends.
+    weights = materialize(groups.groupBy("node").agg(F.sum("size").alias("weight")))
+    texts = materialize(docs.join(weights, F.col("id") == F.col("node"), "left_semi"))
+    found, small = [], []
+    while not groups.isEmpty():
+        pairs = _centre_pairs(groups, weights)
         pairs = materialize(pairs.join(signatures, "node").join(signatures.select(F.col("node").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
-                            .where(estimated_similarity(F.col("bits"), F.col("hub_bits")) >= percent / 200).select("node", "hub"))
-        if texts is None:
-            needed = pairs.select("node").union(pairs.select("hub")).distinct()
-            texts = materialize(docs.join(needed, F.col("id") == F.col("node"), "left_semi"))
+                            .where(F.col("split") | (estimated_similarity(F.col("bits"), F.col("hub_bits")) >= percent / 200)).select("node", "hub", "load", "split"))
         compared = materialize(pairs.join(texts.select(F.col("id").alias("node"), "text"), "node")
                                .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
                                .mapInArrow(_compare(percent), "node long, hub long, linked boolean, rest array<long>"))
         found.append(compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    joined = materialize(connected_components(reduce(DataFrame.union, found)))
-    rest = materialize(_pairs_between_components(bands, joined, signatures, percent / 100 - MARGIN))
-    found.append(_confirmed(rest, docs, percent))
+        split = _shared(compared.join(pairs.where("split"), ["node", "hub"]).select(F.explode("rest").alias("key"), "node", "load").distinct())
+        left = _unsettled(groups.where(F.col("size").between(3, BLOCK)).unionByName(split), materialize(connected_components(reduce(DataFrame.union, found))))
+        small.append(left.where(F.col("size") <= BLOCK))
+        groups = left.where(F.col("size") > BLOCK)
+    if small:
+        members = reduce(DataFrame.union, small).select("key", "node")
+        found.append(members.join(texts, F.col("id") == F.col("node")).select("key", "node", "text").groupBy("key").applyInArrow(_links_inside(percent), "a long, b long"))
+    else:
+        found.append(weights.select(F.col("node").alias("a"), F.col("node").alias("b")))
     components = connected_components(reduce(DataFrame.union, found))
     return (signed.select("id", "n_shingles", "identity").join(sets.select("identity", "n_shingles", "node"), ["identity", "n_shingles"], "left")
             .join(components, "node", "left")

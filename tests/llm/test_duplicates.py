@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
+from lottomart.llm import near_duplicates
 from lottomart.llm.byte_repeats import drop_repeated_bytes, remove_repeated_bytes
 from lottomart.llm.near_duplicates import _compare, drop_near_duplicates, near_duplicate_groups
 from lottomart.llm.passage_repeats import SuffixAutomaton, remove_repeated_passages
@@ -97,6 +98,24 @@ def test_families_of_related_texts(spark):
     assert 10 < len(links) < 5000
 
 
+def test_large_groups_lose_no_links(spark, monkeypatch):
+    """Made-up texts of which most share most passages; only groups of up to 24 are compared text by text here."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 24)
+    rng = random.Random(3)
+    passages = [" ".join(f"p{i}w{j}" for j in range(12)) for i in range(12)]
+    texts = sorted({" ".join(p for p in passages if rng.random() < 0.7) for _ in range(90)})
+    sets = [{tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)} for text in texts]
+    root, old = list(range(len(texts))), None
+    while old != root:
+        old = root.copy()
+        for i, j in combinations(range(len(texts)), 2):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                root[i] = root[j] = min(root[i], root[j])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(table, percent=85).collect()} == dict(enumerate(root))
+    assert 10 < len(set(root)) < len(texts) - 5
+
+
 def test_odd_and_empty_tables(odd, empty):
     for clean in (drop_repeated_bytes, drop_near_duplicates):
         assert clean(empty).collect() == []
