@@ -31,7 +31,8 @@ from lottomart.sources.workspace import materialize
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words with the spaces before them; a text is only cut between a letter or sign and a space.
 WORD = re.compile(r" \s*+(?:\S++(?:[^\S ]\s*+)?+)*+")
-SLICE, BLOCK = 1 << 23, 1 << 12
+#: So many bytes of text are aligned at a time. A task's memory grows with them: about 50 bytes for each.
+SLICE, BLOCK = 1 << 21, 1 << 12
 #: Groups with more links than this list each pair of ids once, with its number of links.
 CROWDED = 1 << 12
 ALIGNED = ("part string, text_keys array<string>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>, "

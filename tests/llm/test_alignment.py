@@ -6,11 +6,12 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate, product
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lottomart.llm.alignment import align_tokens, byte_vocabulary, piece_bytes
+from lottomart.llm.alignment import Aligner, align_tokens, byte_vocabulary, piece_bytes
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,11 @@ def test_a_last_space_is_a_token(spark, paths):
     got = align_tokens(spark.createDataFrame([*texts.items()], "doc_id long, text string"), *paths).collect()
     assert {r.doc_id: tuple(r)[1:] for r in got} == plain_alignment(texts, paths)
     assert all(r.n_a and r.n_b for r in got)
+
+
+def test_a_task_aligns_few_megabytes_at_a_time(paths, monkeypatch):
+    held = []
+    monkeypatch.setattr(Aligner, "align", lambda self, keys, copies, texts: held.append(sum(map(len, texts))))
+    batch = pa.RecordBatch.from_arrays([pa.array(map(str, range(600))), pa.array(["made up text " * 1000] * 600), pa.array([1] * 600)], ["text_key", "text", "copies"])
+    assert len([*Aligner(*paths)([batch])]) == len(held)
+    assert sum(held) == 600 * 13000 and max(held) <= 2 << 20
