@@ -23,6 +23,13 @@ def test_current_sales_shuffles_once(spark, sf_small):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_current_sales_hold_no_table_of_rows(spark, sf_small):
+    """Repeats go while the sorted rows pass by; a hash table would have to hold all rows of a task."""
+    assert "HashAggregate" not in plan_text(current.current_sales(spark, sf_small))
+    sorts = [line for line in plan_text(current.current_sales(spark, sf_small).select("month", "net_ticket_sales_amount")).splitlines() if "Window [" in line]
+    assert sorts and not any("retailer_location_county" in line for line in sorts)
+
+
 def test_scan_reads_only_needed_columns(spark, sf_small):
     from lottomart.plans import trends
     df = trends.sales_by_month(spark, sf_small)
