@@ -56,18 +56,24 @@ def name_variants(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def apply_canonical(df: DataFrame, winners: DataFrame, key: str, name: str,
-                    keep_unmatched: bool = False,
+                    keep_unmatched: bool = False, drifting_only: bool = False,
                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace ``name`` by the key's canonical name; the column moves to the end.
 
     Rows whose key is NULL (or absent from ``winners``) get NULL, unless
-    ``keep_unmatched`` keeps their original text. The winners table has one
+    ``keep_unmatched`` keeps their original text. With ``drifting_only`` the
+    winners come from ``df`` itself, and only keys with several spellings are
+    looked up; all others already have their name. The winners table has one
     row per key, so the row count never changes. It is checkpointed for
     its size check and the join, and broadcast when the check shows it is
     small, otherwise joined by shuffle.
     """
+    if drifting_only:
+        winners = winners.where("spellings > 1")
     w = winners.select(F.col(key).alias("_k"), F.col("canonical_name").alias("_canon"))
     w = materialize(w)
     joined = df.join(broadcast_if_bounded(w, max_rows), df[key] == F.col("_k"), "left")
     repl = F.coalesce(F.col("_canon"), F.col(name)) if keep_unmatched else F.col("_canon")
+    if drifting_only:
+        repl = F.when(F.col("_k").isNotNull(), F.col("_canon")).when(df[key].isNotNull(), F.col(name))
     return joined.withColumn("_repl", repl).drop(name, "_k", "_canon").withColumnRenamed("_repl", name)

@@ -68,18 +68,20 @@ def clean_population(population: DataFrame) -> DataFrame:
                              P.parse_count("population").alias("population"))
 
 
-def join_population(sales: DataFrame, population: DataFrame, require_unique: bool = False, kept: list[str] | None = None) -> DataFrame:
+def join_population(sales: DataFrame, population: DataFrame, require_unique: bool = False, kept: list[str] | None = None,
+                    together: str | None = None) -> DataFrame:
     """Distinct sales with the normalised ZIP first and the population last (left join).
 
     Repeats are removed on both sides before the join, which gives the same
     rows as removing them after it but never shuffles rows that a repeated ZIP
     multiplied. ``require_unique`` rejects a population extract with a
     repeated ZIP instead of letting it repeat sales rows. Rows are distinct in
-    all columns, of which those in ``kept`` (all unless given) are returned.
+    all columns, of which those in ``kept`` (all unless given) are returned;
+    ``together`` is as in distinct_rows.
     """
     dimension = clean_population(population)
     keyed = sales.withColumn(ZIP, P.normalize_key(ZIP))
-    return enrich(keyed.distinct() if kept is None else distinct_rows(keyed, [ZIP, *(c for c in kept if c != ZIP)]),
+    return enrich(keyed.distinct() if kept is None else distinct_rows(keyed, [ZIP, *(c for c in kept if c != ZIP)], together),
                   dimension if require_unique else dimension.distinct(), ZIP, require_unique=require_unique)
 
 
@@ -106,10 +108,10 @@ def type_and_derive(df: DataFrame, mapping=None) -> DataFrame:
 
 
 def prepare(sales: DataFrame, population: DataFrame, mapping=None,
-            require_unique_population: bool = False) -> DataFrame:
+            require_unique_population: bool = False, together: str | None = None) -> DataFrame:
     """Steps 1-5: the curated rows before name repair."""
     kept = [c for c in sales.columns if c not in CURATION_DROPPED]
-    return type_and_derive(join_population(sales, population, require_unique_population, kept), mapping)
+    return type_and_derive(join_population(sales, population, require_unique_population, kept, together), mapping)
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:
@@ -127,8 +129,8 @@ def repair_names(df: DataFrame) -> DataFrame:
     """Step 6: canonical store name per licence, then owner name per owner number."""
     stores = canonical_names(df, LICENCE, STORE_NAME)
     owners = canonical_names(df, OWNER, OWNER_NAME)
-    out = apply_canonical(df, stores, LICENCE, STORE_NAME)
-    return apply_canonical(out, owners, OWNER, OWNER_NAME)
+    out = apply_canonical(df, stores, LICENCE, STORE_NAME, drifting_only=True)
+    return apply_canonical(out, owners, OWNER, OWNER_NAME, drifting_only=True)
 
 
 def curate(sales: DataFrame, population: DataFrame, mapping=None,
@@ -136,10 +138,11 @@ def curate(sales: DataFrame, population: DataFrame, mapping=None,
     """The curated sales table (all six steps), columns in published order.
 
     ``stage_path`` names a folder in shared storage for the rows before name
-    repair; with it the fact table is scanned and deduplicated once.
+    repair; with it the fact table is deduplicated once, and the rows of a
+    fiscal year lie together, ready to be written by year without a shuffle.
     ``mapping`` replaces the county-to-region lookup.
     """
-    prepared = stage(prepare(sales, population, mapping, require_unique_population), stage_path)
+    prepared = stage(prepare(sales, population, mapping, require_unique_population, "fiscal_year" if stage_path else None), stage_path)
     return repair_names(prepared).select(*CURATED_COLUMNS)
 
 
@@ -192,7 +195,7 @@ def publish(spark: SparkSession, sales: DataFrame, population: DataFrame, out_pa
             stage_path: str | None = None, replace_all: bool = True) -> DataFrame:
     """Curate, write by fiscal year and register; without ``stage_path`` the staged rows are removed afterwards."""
     with nullcontext(stage_path) if stage_path else scratch_folder(spark, "curate-stage") as stage_at:
-        write_partitioned(curate(sales, population, stage_path=stage_at), out_path, "fiscal_year", dynamic=not replace_all)
+        write_partitioned(curate(sales, population, stage_path=stage_at), out_path, "fiscal_year", dynamic=not replace_all, placed=True)
     out = register_table(spark, table, out_path) if table else spark.read.parquet(out_path)
     return out.select(*CURATED_COLUMNS)
 

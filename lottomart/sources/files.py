@@ -85,17 +85,18 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | list[str] = "fiscal_year",
-                      mode: str = "overwrite", dynamic: bool = False) -> None:
+                      mode: str = "overwrite", dynamic: bool = False, placed: bool = False) -> None:
     """Write Parquet partitioned by ``by``.
 
     ``mode='overwrite'`` with ``dynamic=False`` replaces the whole output once
     the new one is complete (see replace_folder); with ``dynamic=True`` only the partitions present in ``df`` are replaced
     and every other partition is kept. Rows are rebalanced on the partition
     columns first so each partition gets a bounded number of evenly sized
-    files rather than one file per task.
+    files rather than one file per task. ``placed`` says that each task already
+    holds few partitions, so that this shuffle is not needed.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    out = df.hint("rebalance", *cols)
+    out = df if placed else df.hint("rebalance", *cols)
     if mode == "overwrite" and not dynamic:
         replace_folder(df.sparkSession, path, lambda new: out.write.partitionBy(*cols).parquet(new))
         return

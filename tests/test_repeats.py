@@ -1,5 +1,6 @@
 """Exact repeats are found without shuffling whole rows."""
 
+from lottomart.operators.canonical import apply_canonical, canonical_names
 from lottomart.operators.repeats import distinct_rows
 from lottomart.plans import curate, quality
 
@@ -22,3 +23,22 @@ def test_curation_shuffles_no_dropped_column(spark, sf_small):
     prepared = curate.prepare(curate.tables.ticket_sales(spark, sf_small), curate.tables.zip_population(spark, sf_small))
     keys = [line for line in prepared._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys=" in line]
     assert keys and not any("retailer_number_and_location_name" in line for line in keys)
+
+
+def test_curation_by_year_shuffles_rows_once(spark, sf_small, tmp_path, monkeypatch):
+    frame, hints = type(spark.range(1)), []
+    monkeypatch.setattr(frame, "hint", lambda df, *given, hint=frame.hint: hints.append(given) or hint(df, *given))
+    sales, population = curate.tables.ticket_sales(spark, sf_small), curate.tables.zip_population(spark, sf_small)
+    written = curate.publish(spark, sales, population, str(tmp_path / "curated"))
+    assert not hints and written.exceptAll(curate.curate(sales, population)).isEmpty() and written.count() == curate.curate(sales, population).count()
+    plan = curate.prepare(sales, population, together="fiscal_year")._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange " in line and "_row_a" in line]
+    assert len(moves) == 1 and "rangepartitioning(fiscal_year" in moves[0]
+
+
+def test_only_drifting_names_are_looked_up(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (2, "c"), (3, "d"), (4, None), (None, "e")]
+    table = spark.createDataFrame(rows, "k int, n string")
+    winners = canonical_names(table, "k", "n")
+    got = apply_canonical(table, winners, "k", "n", drifting_only=True).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(1, "a")] * 3 + [(2, None)] * 3 + [(3, "d"), (4, None), (None, None)]))
