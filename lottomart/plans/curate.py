@@ -15,8 +15,8 @@ Steps, in this order (the order is part of the meaning):
 
 Scale notes: the population dimension is broadcast only after its row count
 is checked. Duplicate removal is the one full shuffle of the fact table.
-The rows before name repair are staged once as Parquet in the shared
-checkpoint folder, so the two name votes read two narrow columns each and the
+The distinct rows are staged once as Parquet in the shared checkpoint folder,
+before any column is derived, so the two name votes read two narrow columns each and the
 repairs are broadcast joins of one-row-per-key tables, never a shuffle or
 window of the fact table by owner (one chain may hold a large share of rows).
 """
@@ -107,11 +107,16 @@ def type_and_derive(df: DataFrame, mapping=None) -> DataFrame:
     })
 
 
+def distinct_sales(sales: DataFrame, population: DataFrame, require_unique_population: bool = False, together: str | None = None) -> DataFrame:
+    """Steps 1-3: distinct sales with their population, still as text, without the columns that curation drops."""
+    kept = [c for c in sales.columns if c not in CURATION_DROPPED]
+    return join_population(sales, population, require_unique_population, kept, together)
+
+
 def prepare(sales: DataFrame, population: DataFrame, mapping=None,
             require_unique_population: bool = False, together: str | None = None) -> DataFrame:
     """Steps 1-5: the curated rows before name repair."""
-    kept = [c for c in sales.columns if c not in CURATION_DROPPED]
-    return type_and_derive(join_population(sales, population, require_unique_population, kept, together), mapping)
+    return type_and_derive(distinct_sales(sales, population, require_unique_population, together), mapping)
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:
@@ -137,13 +142,13 @@ def curate(sales: DataFrame, population: DataFrame, mapping=None,
            stage_path: str | None = None, require_unique_population: bool = False) -> DataFrame:
     """The curated sales table (all six steps), columns in published order.
 
-    ``stage_path`` names a folder in shared storage for the rows before name
-    repair; with it the fact table is deduplicated once, and the rows of a
+    ``stage_path`` names a folder in shared storage for the distinct rows, as
+    text; with it the fact table is deduplicated once, and the rows of a
     fiscal year lie together, ready to be written by year without a shuffle.
     ``mapping`` replaces the county-to-region lookup.
     """
-    prepared = stage(prepare(sales, population, mapping, require_unique_population, "fiscal_year" if stage_path else None), stage_path)
-    return repair_names(prepared).select(*CURATED_COLUMNS)
+    rows = stage(distinct_sales(sales, population, require_unique_population, "fiscal_year" if stage_path else None), stage_path)
+    return repair_names(type_and_derive(rows, mapping)).select(*CURATED_COLUMNS)
 
 
 def conform(df: DataFrame, schema) -> DataFrame:

@@ -42,3 +42,18 @@ def test_only_drifting_names_are_looked_up(spark):
     winners = canonical_names(table, "k", "n")
     got = apply_canonical(table, winners, "k", "n", drifting_only=True).collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(1, "a")] * 3 + [(2, None)] * 3 + [(3, "d"), (4, None), (None, None)]))
+
+
+def test_repeats_go_from_sorted_rows_without_a_hash_table(spark):
+    rows = [(2020, "a", 1), (2020, "a", 1), (2020, "a", 2), (None, "a", 1), (None, "a", 1), (2021, None, None), (2021, None, None), (2021, None, 1)]
+    table = spark.createDataFrame(rows, "year int, name string, dropped int").repartition(3)
+    kept = distinct_rows(table, ["name", "year"], "year")
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(repr((name, year)) for year, name, _ in set(rows))
+    assert "HashAggregate" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_curation_stages_rows_before_deriving_columns(spark, sf_small, tmp_path):
+    sales, population = curate.tables.ticket_sales(spark, sf_small), curate.tables.zip_population(spark, sf_small)
+    curate.curate(sales, population, stage_path=str(tmp_path / "stage"))
+    staged = spark.read.parquet(str(tmp_path / "stage")).columns
+    assert set(staged) == set(sales.columns) - set(curate.CURATION_DROPPED) | {"population"}
